@@ -7,6 +7,7 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
+from tidelog.plans import traffic
 
 JOBS = {
     "json_event_ingest": app.json_event_ingest,
@@ -28,4 +29,16 @@ JOBS = {
     "user_sessions": app.user_sessions,
     "app_event_dedup": app.app_event_dedup,
     "arrival_lag_quantiles": app.arrival_lag_quantiles,
+    "traffic_ingest": traffic.traffic_ingest,
+    "traffic_running_sum": traffic.traffic_running_sum,
+    "traffic_running_trace": traffic.traffic_running_trace,
+    "traffic_totals_db": traffic.traffic_totals_db,
+    "traffic_totals_kv": traffic.traffic_totals_kv,
+    "filter_threshold": traffic.filter_threshold,
+    "partition_by_key": traffic.partition_by_key_job,
+    "partition_custom": traffic.partition_custom,
+    "traffic_by_site_hour": traffic.traffic_by_site_hour,
+    "top_websites": traffic.top_websites,
+    "consume_quantiles_by_site": traffic.consume_quantiles_by_site,
+    "co_map_record": traffic.co_map_record,
 }
