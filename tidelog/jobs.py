@@ -7,7 +7,7 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import traffic
+from tidelog.plans import traffic, words
 
 JOBS = {
     "json_event_ingest": app.json_event_ingest,
@@ -41,4 +41,16 @@ JOBS = {
     "top_websites": traffic.top_websites,
     "consume_quantiles_by_site": traffic.consume_quantiles_by_site,
     "co_map_record": traffic.co_map_record,
+    "tokenize_raw": words.tokenize_raw,
+    "tokenize_normalized": words.tokenize_normalized,
+    "word_count_batch": words.word_count_batch,
+    "word_count_stream": words.word_count_stream,
+    "raw_token_count": words.raw_token_count,
+    "filter_exclude": words.filter_exclude,
+    "top_words": words.top_words,
+    "word_count_trace": words.word_count_trace,
+    "approx_top_words": words.approx_top_words,
+    "co_map_scalar": words.co_map_scalar,
+    "stream_union": words.stream_union,
+    "text_sink": words.text_sink,
 }

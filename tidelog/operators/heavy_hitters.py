@@ -1,0 +1,58 @@
+"""Frequent items in bounded memory: Misra-Gries candidates, then an exact recount.
+
+Each task keeps at most ``capacity`` counters (a Misra-Gries summary: when it is full,
+the smallest counts are subtracted from all and non-positive counters dropped), so an
+item holding more than ``1 / (capacity + 1)`` of a task's input survives in its summary.
+Summaries are summed per item by Spark; an item's summed counter undercounts it by at
+most ``T / (capacity + 1)``. Candidates whose summed counter could reach the report
+threshold are a handful of items (a bounded broadcast), and a second pass counts them
+exactly, so reported counts carry no error at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelog.session import ship_package
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
+    summary = pd.Series(dtype="int64")
+    for pdf in batches:
+        counts = pdf["item"].value_counts()
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > capacity:
+            cut = summary.nlargest(capacity + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+
+
+def frequent_items(
+    items: DataFrame,
+    column: str,
+    report_share: float = 0.01,
+    capacity: int = 1000,
+) -> DataFrame:
+    """Items whose count is at least ``report_share`` of all items, with exact counts.
+
+    Returns ``(item, n_est)``. Memory per task is ``capacity`` counters; the candidate
+    set is at most ``1 / (report_share - 1 / (capacity + 1))`` items.
+    """
+    if report_share <= 1.0 / (capacity + 1):
+        raise ValueError("capacity too small for the report share")
+    ship_package(items.sparkSession)
+    col = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+    total = col.count()
+    if total == 0:
+        return items.sparkSession.createDataFrame([], "item string, n_est bigint")
+    summaries = col.mapInPandas(lambda it: _misra_gries(it, capacity), "item string, count bigint")
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("lower"))
+    slack = total / (capacity + 1)
+    candidates = merged.where(F.col("lower") + F.lit(slack) >= F.lit(report_share * total)).select("item")
+    # At most 1 / (report_share - 1 / (capacity + 1)) rows, so the broadcast is bounded.
+    exact = col.join(F.broadcast(candidates), "item").groupBy("item").agg(F.count(F.lit(1)).alias("n_est"))
+    return exact.where(F.col("n_est") >= F.lit(report_share * total))
