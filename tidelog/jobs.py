@@ -7,7 +7,7 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import traffic, words
+from tidelog.plans import measures, timed, traffic, words
 
 JOBS = {
     "json_event_ingest": app.json_event_ingest,
@@ -53,4 +53,18 @@ JOBS = {
     "co_map_scalar": words.co_map_scalar,
     "stream_union": words.stream_union,
     "text_sink": words.text_sink,
+    "measure_ingest": measures.measure_ingest,
+    "window_all_sum": measures.window_all_sum,
+    "window_keyed_sum": measures.window_keyed_sum,
+    "window_keyed_reduce": measures.window_keyed_reduce,
+    "window_process_max": measures.window_process_max,
+    "timed_ingest": timed.timed_ingest,
+    "watermark_assign": timed.watermark_assign,
+    "event_window_sum": timed.event_window_sum,
+    "event_window_report": timed.event_window_report,
+    "late_side_output": timed.late_side_output,
+    "event_window_sum_native": timed.event_window_sum_native,
+    "sliding_window_sum": timed.sliding_window_sum,
+    "session_window_sum": timed.session_window_sum,
+    "late_rate_by_key": timed.late_rate_by_key,
 }

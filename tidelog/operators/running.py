@@ -15,7 +15,6 @@ spread over ``buckets`` tasks. The result is exact.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +46,20 @@ def cut_points(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) -> li
     return sorted(set(float(q) for q in qs if q is not None))
 
 
+def bucket_of(value: Column, splits: list[float]) -> Column:
+    """Index of the range of sorted ``splits`` holding ``value``: 0 below the first cut,
+    ``len(splits)`` at or above the last. A balanced tree of comparisons, so each row
+    makes about log2(len(splits)) of them inside generated code."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(value >= F.lit(splits[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
+
+    return build(0, len(splits)).cast("int")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     r = right.select([F.col(c).alias(f"_r_{c}") for c in cols] + [c for c in right.columns if c not in cols])
     cond = None
@@ -84,11 +97,7 @@ def running_aggregate(
     dtype = dict(df.dtypes)[first]
     if splits is None:
         splits = cut_points(df, first, buckets)
-    bounds = [float("-inf")] + [s for s in splits] + [float("inf")]
-
-    rows = df.withColumn("_v", value).withColumn("_t", _as_double(F.col(first), dtype))
-    rows = Bucketizer(splits=bounds, inputCol="_t", outputCol="_bd", handleInvalid="keep").transform(rows)
-    rows = rows.withColumn("_b", F.col("_bd").cast("int")).drop("_bd", "_t")
+    rows = df.withColumn("_v", value).withColumn("_b", bucket_of(_as_double(F.col(first), dtype), splits))
 
     gkeys = list(keys) + ["_b"]
     partial = rows.groupBy(*gkeys).agg(fn("_v").alias("_p"))

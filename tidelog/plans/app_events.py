@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.schemas import APP_EVENT_COLUMNS
 from tidelog.functions.text import null_text
 from tidelog.operators.enrich import TableResolver, lookup_enrich, lookup_enrich_async
 from tidelog.operators.ingest import distinct_lines, parse_app_events, read_ingested, write_ingested
@@ -28,6 +27,7 @@ from tidelog.operators.launches import (
     province_field,
 )
 from tidelog.operators.running import cut_points, running_aggregate
+from tidelog.operators.windows import sessions_by_key
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sources.tables import read_table, stream_table, table_path
@@ -344,18 +344,6 @@ def sessionize(df: DataFrame, key: str, ms: str, gap_ms: int, launch) -> DataFra
     ).drop("_start")
 
 
-def sessions_by_key(df: DataFrame, key: str, ms: str, gap_ms: int, tie: str = "seq") -> DataFrame:
-    """Tag each row with ``_start``: the first ``ms`` of its session within ``key``."""
-    splits = cut_points(df, ms)
-    order = [ms, tie]
-    prev = running_aggregate(df, [key], order, F.col(ms), "max", out="_prev", inclusive=False, splits=splits)
-    flagged = prev.withColumn(
-        "_open", F.when(F.col("_prev").isNull() | ((F.col(ms) - F.col("_prev")) > gap_ms), F.col(ms))
-    )
-    started = running_aggregate(flagged, [key], order, F.col("_open"), "max", out="_start", splits=splits)
-    return started.drop("_prev", "_open")
-
-
 def app_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Resent events merged: one row per event identity, the first arrival kept.
 
