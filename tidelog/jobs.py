@@ -7,7 +7,7 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import measures, timed, traffic, words
+from tidelog.plans import measures, pairs, quality, timed, traffic, words
 
 JOBS = {
     "json_event_ingest": app.json_event_ingest,
@@ -67,4 +67,7 @@ JOBS = {
     "sliding_window_sum": timed.sliding_window_sum,
     "session_window_sum": timed.session_window_sum,
     "late_rate_by_key": timed.late_rate_by_key,
+    "project_map": pairs.project_map,
+    "stateful_block_average": pairs.stateful_block_average,
+    "ingest_reject_summary": quality.ingest_reject_summary,
 }
