@@ -116,8 +116,8 @@ def lookup_enrich_async_job(
 # ---------------------------------------------------------------- published launch counts
 
 
-def _event_stream(spark: SparkSession, folder: str, horizon: str) -> DataFrame:
-    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG), horizon)
+def _event_stream(spark: SparkSession, folder: str, horizon: str, max_files: int | None = None) -> DataFrame:
+    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
     return parse_app_events(raw).tagged
 
 
@@ -143,11 +143,15 @@ def _publish_launch_counts(
 
 
 def launches_by_new_user(
-    spark: SparkSession, folder: str, work_dir: str | None = None, horizon: str = DEFAULT_REDELIVERY_HORIZON
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per new-user flag, published to hash ``launches_new_user``."""
     work_dir = work_dir or new_work_dir(spark, "launches_by_new_user")
-    ev = _event_stream(spark, folder, horizon).where(F.col("accepted"))
+    ev = _event_stream(spark, folder, horizon, max_files_per_trigger).where(F.col("accepted"))
     launches = keep_event_type(ev).select("nu")
     return _publish_launch_counts(
         spark, folder, work_dir, launches, [("nu", T.IntegerType())], "launches_new_user", null_text("nu")
@@ -155,11 +159,15 @@ def launches_by_new_user(
 
 
 def launches_by_os(
-    spark: SparkSession, folder: str, work_dir: str | None = None, horizon: str = DEFAULT_REDELIVERY_HORIZON
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (os, nu), published to hash ``launches_os``."""
     work_dir = work_dir or new_work_dir(spark, "launches_by_os")
-    ev = _event_stream(spark, folder, horizon).where(F.col("accepted"))
+    ev = _event_stream(spark, folder, horizon, max_files_per_trigger).where(F.col("accepted"))
     launches = keep_event_type(ev).select("os", "nu")
     return _publish_launch_counts(
         spark,
@@ -173,7 +181,11 @@ def launches_by_os(
 
 
 def launches_by_province(
-    spark: SparkSession, folder: str, work_dir: str | None = None, horizon: str = DEFAULT_REDELIVERY_HORIZON
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (resolved province, nu), published to ``launches_province``.
 
@@ -183,7 +195,7 @@ def launches_by_province(
     and counts per group in Spark's state store.
     """
     work_dir = work_dir or new_work_dir(spark, "launches_by_province")
-    tagged = _event_stream(spark, folder, horizon)
+    tagged = _event_stream(spark, folder, horizon, max_files_per_trigger)
     run_available(
         tagged.where(~F.col("accepted")).select("seq", "arrived_at", "line"),
         f"{work_dir}/quarantine_checkpoint",
@@ -212,6 +224,7 @@ def launches_by_province_async(
     capacity: int = 100,
     timeout_ms: int = 1000,
     null_on_failure: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per province from the always-overwriting concurrent resolver.
 
@@ -220,7 +233,7 @@ def launches_by_province_async(
     counts are added to the running totals and published to ``launches_province``.
     """
     work_dir = work_dir or new_work_dir(spark, "launches_by_province_async")
-    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG), horizon)
+    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files_per_trigger), horizon)
     resolver = ip_resolver(folder)
 
     def batch_counts(batch: DataFrame) -> DataFrame:

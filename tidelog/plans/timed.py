@@ -60,11 +60,12 @@ def event_window_sum(
     delay_ms: int = 2000,
     work_dir: str | None = None,
     horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per (5-second event-time window, key) sums of on-time rows, from the exact
     checkpointed stream; late rows are left out (and kept in the job's late table)."""
     job = ExactEventWindows(spark, work_dir or new_work_dir(spark, "event_window_sum"), WINDOW_MS, delay_ms)
-    job.run(distinct_seq_stream(stream_table(spark, folder, TIMED_LOG), horizon))
+    job.run(distinct_seq_stream(stream_table(spark, folder, TIMED_LOG, max_files_per_trigger), horizon))
     return job.window_sums()
 
 
@@ -74,11 +75,12 @@ def late_side_output(
     delay_ms: int = 0,
     work_dir: str | None = None,
     horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The late rows (window already closed on arrival), from the exact checkpointed
     stream, which writes them to their own table."""
     job = ExactEventWindows(spark, work_dir or new_work_dir(spark, "late_side_output"), WINDOW_MS, delay_ms)
-    job.run(distinct_seq_stream(stream_table(spark, folder, TIMED_LOG), horizon))
+    job.run(distinct_seq_stream(stream_table(spark, folder, TIMED_LOG, max_files_per_trigger), horizon))
     return job.late_rows()
 
 

@@ -67,11 +67,15 @@ def _totals_aggregate(stream: DataFrame) -> DataFrame:
 
 
 def run_traffic_totals(
-    spark: SparkSession, folder: str, work_dir: str, horizon: str = DEFAULT_REDELIVERY_HORIZON
+    spark: SparkSession,
+    folder: str,
+    work_dir: str,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, HashStore, UpsertTable]:
     """One streaming aggregate of totals per website feeding both the hash store
     (hash ``traffic_total``) and the site table; returns the three outputs."""
-    raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG), horizon)
+    raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG, max_files_per_trigger), horizon)
     store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE))
     sites = UpsertTable(
         spark, f"{work_dir}/site_totals", SITE_TABLE_SCHEMA, "domain", "consume",

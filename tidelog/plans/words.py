@@ -88,7 +88,11 @@ def non_empty_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_stream(
-    spark: SparkSession, folder: str, work_dir: str | None = None, horizon: str = DEFAULT_REDELIVERY_HORIZON
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rolling count of non-empty normalised words over the lines read as a stream.
 
@@ -96,7 +100,7 @@ def word_count_stream(
     table, so any cut of the input into micro-batches gives the same final counts.
     """
     work_dir = work_dir or new_work_dir(spark, "word_count_stream")
-    lines = distinct_seq_stream(stream_table(spark, folder, WORD_LINES), horizon)
+    lines = distinct_seq_stream(stream_table(spark, folder, WORD_LINES, max_files_per_trigger), horizon)
     words = normalized_tokens(lines).where(F.col("word") != F.lit(""))
     return run_native_aggregate(spark, count_words(words), ["word"], COUNTS_SCHEMA, work_dir)
 

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# How long after a line's arrival a redelivered copy of it can still show up. Copies
-# repeat the original's ``arrived_at``, so the dedup state of a ``seq`` is kept until the
-# stream's arrival watermark passes it by this much, and no longer.
+# How long after a line is first processed a redelivered copy of it is still recognised.
+# The dedup state of a ``seq`` is kept for this long, and no longer.
 DEFAULT_REDELIVERY_HORIZON = "6 hours"
 
 
 def distinct_seq_stream(stream: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """One row per ``seq`` across micro-batches and restarts, with bounded state."""
-    return stream.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["seq"])
+    """One row per ``seq`` across micro-batches and restarts, with bounded state.
+
+    The watermark is on the micro-batch's processing time (fixed per batch, and the same
+    when a batch is replayed after a failure), not on ``arrived_at``: a first delivery is
+    never behind it, so no line is dropped however the input files are ordered, and a
+    ``seq`` is forgotten ``horizon`` after it was first processed.
+    """
+    stamped = stream.withColumn("_processed_at", F.current_timestamp())
+    deduped = stamped.withWatermark("_processed_at", horizon).dropDuplicatesWithinWatermark(["seq"])
+    return deduped.drop("_processed_at")
