@@ -32,8 +32,7 @@ from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
-from tidelog.streaming.keyed import hash_publisher, run_batch_deltas, run_native_aggregate
-from tidelog.streaming.runner import run_available
+from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
 
 APP_LOG, IP_GEO, KV_STORE = "app_log", "ip_geo", "kv_store"
 
@@ -116,11 +115,6 @@ def lookup_enrich_async_job(
 # ---------------------------------------------------------------- published launch counts
 
 
-def _event_stream(spark: SparkSession, folder: str, horizon: str, max_files: int | None = None) -> DataFrame:
-    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
-    return parse_app_events(raw).tagged
-
-
 def _counts_schema(keys: list[tuple[str, T.DataType]], value: str = "n") -> T.StructType:
     return T.StructType([T.StructField(k, t) for k, t in keys] + [T.StructField(value, T.LongType())])
 
@@ -129,17 +123,38 @@ def _publish_launch_counts(
     spark: SparkSession,
     folder: str,
     work_dir: str,
-    launches: DataFrame,
+    horizon: str,
+    max_files: int | None,
     keys: list[tuple[str, T.DataType]],
     hash_name: str,
     field,
+    launches_of,
+    quarantine: bool = False,
 ) -> DataFrame:
+    """Run one checkpointed stream over ``app_log`` publishing launch counts.
+
+    The stream keeps only the redelivery dedup in Spark's state store. Each micro-batch
+    is parsed once (and its non-object lines written to ``<work_dir>/quarantine`` when
+    asked), ``launches_of`` selects and resolves its launches, and the batch's counts are
+    added to the running totals, whose changed entries are published as absolute values.
+    """
     names = [k for k, _ in keys]
+    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
     store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE))
     publisher = hash_publisher(store, lambda b: hash_entries(b, hash_name, field, F.col("n")))
-    return run_native_aggregate(
-        spark, count_by(launches, names), names, _counts_schema(keys), f"{work_dir}", [publisher]
-    )
+
+    def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+        tagged = parse_app_events(batch).tagged.persist()
+        if quarantine:
+            tagged.where(~F.col("accepted")).select("seq", "arrived_at", "line").write.mode("overwrite").parquet(
+                f"{work_dir}/quarantine/batch={batch_id:012d}"
+            )
+        counts = count_by(launches_of(tagged.where(F.col("accepted"))), names).persist()
+        counts.count()
+        tagged.unpersist()
+        return counts
+
+    return run_batch_deltas(spark, raw, batch_counts, names, "n", _counts_schema(keys), work_dir, [publisher])
 
 
 def launches_by_new_user(
@@ -150,11 +165,10 @@ def launches_by_new_user(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per new-user flag, published to hash ``launches_new_user``."""
-    work_dir = work_dir or new_work_dir(spark, "launches_by_new_user")
-    ev = _event_stream(spark, folder, horizon, max_files_per_trigger).where(F.col("accepted"))
-    launches = keep_event_type(ev).select("nu")
     return _publish_launch_counts(
-        spark, folder, work_dir, launches, [("nu", T.IntegerType())], "launches_new_user", null_text("nu")
+        spark, folder, work_dir or new_work_dir(spark, "launches_by_new_user"), horizon, max_files_per_trigger,
+        [("nu", T.IntegerType())], "launches_new_user", null_text("nu"),
+        lambda ev: keep_event_type(ev).select("nu"),
     )
 
 
@@ -166,17 +180,10 @@ def launches_by_os(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (os, nu), published to hash ``launches_os``."""
-    work_dir = work_dir or new_work_dir(spark, "launches_by_os")
-    ev = _event_stream(spark, folder, horizon, max_files_per_trigger).where(F.col("accepted"))
-    launches = keep_event_type(ev).select("os", "nu")
     return _publish_launch_counts(
-        spark,
-        folder,
-        work_dir,
-        launches,
-        [("os", T.StringType()), ("nu", T.IntegerType())],
-        "launches_os",
-        os_field(),
+        spark, folder, work_dir or new_work_dir(spark, "launches_by_os"), horizon, max_files_per_trigger,
+        [("os", T.StringType()), ("nu", T.IntegerType())], "launches_os", os_field(),
+        lambda ev: keep_event_type(ev).select("os", "nu"),
     )
 
 
@@ -189,30 +196,16 @@ def launches_by_province(
 ) -> DataFrame:
     """Launch counts per (resolved province, nu), published to ``launches_province``.
 
-    The stream drops redelivered lines, quarantines non-object lines (a second, light
-    query on the same input writes them to ``<work_dir>/quarantine``), keeps launches with
-    a non-empty IP, resolves the province through a broadcast of ``ip_geo`` (size checked)
-    and counts per group in Spark's state store.
+    Redelivered lines are dropped, non-object lines quarantined, launches with a
+    non-empty IP kept and their province resolved through ``ip_geo`` (broadcast after a
+    size check) before counting.
     """
-    work_dir = work_dir or new_work_dir(spark, "launches_by_province")
-    tagged = _event_stream(spark, folder, horizon, max_files_per_trigger)
-    run_available(
-        tagged.where(~F.col("accepted")).select("seq", "arrived_at", "line"),
-        f"{work_dir}/quarantine_checkpoint",
-        output_mode="append",
-        sink_format="parquet",
-        sink_path=f"{work_dir}/quarantine",
-    )
-    ev = tagged.where(F.col("accepted")).select("seq", "event", "ip", "province", "nu")
-    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO)).select("province", "nu")
+    geo = read_table(spark, folder, IP_GEO)
     return _publish_launch_counts(
-        spark,
-        folder,
-        work_dir,
-        kept,
-        [("province", T.StringType()), ("nu", T.IntegerType())],
-        "launches_province",
-        province_field(),
+        spark, folder, work_dir or new_work_dir(spark, "launches_by_province"), horizon, max_files_per_trigger,
+        [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province", province_field(),
+        lambda ev: _kept_launches(ev.select("seq", "event", "ip", "province", "nu"), geo).select("province", "nu"),
+        quarantine=True,
     )
 
 
@@ -229,25 +222,21 @@ def launches_by_province_async(
     """Launch counts per province from the always-overwriting concurrent resolver.
 
     No empty-IP filter. Each micro-batch asks the resolver once per distinct IP of the
-    batch, inside the batch (a streaming plan cannot hold the Python lookup), then its
-    counts are added to the running totals and published to ``launches_province``.
+    batch (at most ``capacity`` lookups in flight per task, each within ``timeout_ms``).
     """
-    work_dir = work_dir or new_work_dir(spark, "launches_by_province_async")
-    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files_per_trigger), horizon)
     resolver = ip_resolver(folder)
 
-    def batch_counts(batch: DataFrame) -> DataFrame:
-        ev = parse_app_events(batch).tagged.where(F.col("accepted"))
+    def launches_of(ev: DataFrame) -> DataFrame:
         launches = keep_event_type(ev).select("seq", "ip", "province", "nu")
-        enriched = lookup_enrich_async(
+        return lookup_enrich_async(
             launches, resolver, capacity=capacity, timeout_ms=timeout_ms, null_on_failure=null_on_failure
-        )
-        return count_by(enriched, ["province", "nu"])
+        ).select("province", "nu")
 
-    store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE))
-    publisher = hash_publisher(store, lambda b: hash_entries(b, "launches_province", province_field(), F.col("n")))
-    schema = _counts_schema([("province", T.StringType()), ("nu", T.IntegerType())])
-    return run_batch_deltas(spark, raw, batch_counts, ["province", "nu"], "n", schema, work_dir, [publisher])
+    return _publish_launch_counts(
+        spark, folder, work_dir or new_work_dir(spark, "launches_by_province_async"), horizon,
+        max_files_per_trigger, [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province",
+        province_field(), launches_of,
+    )
 
 
 def published_store(spark: SparkSession, work_dir: str, folder: str) -> DataFrame:

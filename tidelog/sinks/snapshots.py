@@ -30,8 +30,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 class SnapshotTable:
-    """Versioned snapshots under ``folder``; ``base`` is the content before version 0."""
+    """Versioned snapshots under ``folder``; ``base`` is the content before version 0.
+
+    Only the newest ``keep`` versions are kept: a replayed micro-batch needs the version
+    before its own, and older ones are removed after each commit, so the folder (and the
+    listing that finds the latest version) stays small however long the stream runs.
+    """
 
     def __init__(
         self,
@@ -39,8 +50,10 @@ class SnapshotTable:
         folder: str,
         schema: T.StructType,
         base: DataFrame | None = None,
+        keep: int = 3,
     ):
         self.spark, self.folder, self.schema, self.base = spark, folder.rstrip("/"), schema, base
+        self.keep = keep
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v={version:012d}"
@@ -65,6 +78,8 @@ class SnapshotTable:
         df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
         ).parquet(self._path(version))
+        for old in [v for v in self.versions() if v < version][: -(self.keep - 1) or None]:
+            delete_path(self.spark, self._path(old))
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -3,8 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State settings for the library's streams, applied only where the session keeps
+# Spark's defaults: RocksDB keeps large state off the JVM heap and commits changelogs
+# instead of full snapshots. Spark records them in the checkpoint at first start, and a
+# restart keeps what the checkpoint says.
+STATE_SETTINGS = {
+    PROVIDER_KEY: (DEFAULT_PROVIDER, ROCKSDB_PROVIDER),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": ("false", "true"),
+}
+
+
+@contextmanager
+def _state_settings(spark: SparkSession):
+    previous = {}
+    for key, (default, wanted) in STATE_SETTINGS.items():
+        current = spark.conf.get(key, None)
+        if current is None or current == default:
+            previous[key] = current
+            spark.conf.set(key, wanted)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_available(
@@ -29,7 +61,8 @@ def run_available(
         writer = writer.foreachBatch(on_batch)
     else:
         writer = writer.format(sink_format or "parquet").option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
+    with _state_settings(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
