@@ -34,11 +34,14 @@ def test_frequent_items_with_tiny_capacity(spark):
 
 
 def _rank_ok(values, q, band, est):
+    """The estimate's rank range meets q*n within band*n, plus one rank: a percentile of
+    n values is a rank, so for small n no rank may lie within band*n of q*n itself."""
     values = sorted(values)
     n = len(values)
     lo = values.index(est) + 1
     hi = n - values[::-1].index(est)
-    return lo - band * n <= q * n + 1e-9 and hi + band * n >= q * n - 1e-9
+    slack = band * n + 1
+    return lo - slack <= q * n + 1e-9 and hi + slack >= q * n - 1e-9
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
