@@ -39,13 +39,15 @@ class Ingested:
         return self.tagged.where(~F.col("accepted")).select("seq", "line")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``seq``: a batch delivered twice repeats rows exactly, so keep one.
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """One row per ``seq``: a batch delivered twice repeats its rows exactly.
 
-    A hash aggregate on ``seq`` with map-side combine, so a heavily repeated batch is
-    collapsed before the shuffle.
+    Rows with equal ``seq`` are equal in every column, so grouping by all (already
+    narrowed) columns keeps one of each. As every column is a grouping key, filters on
+    any of them are pushed below the shuffle, and the hash aggregate combines a heavily
+    repeated batch map-side.
     """
-    return raw.dropDuplicates(["seq"])
+    return rows.distinct()
 
 
 def _finish(tagged: DataFrame, ok: Column, columns: list[str], source: str, on_error: str) -> Ingested:

@@ -27,6 +27,7 @@ def assign_watermark(
     splits: list[float] | None = None,
     carried_max: Column | None = None,
     out: str = "watermark",
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add ``out``: max ``ms`` of strictly earlier rows (arrival order) minus ``delay_ms``.
 
@@ -34,7 +35,8 @@ def assign_watermark(
     earlier micro-batches); null when there is none.
     """
     prior = running_aggregate(
-        rows, [], ARRIVAL_ORDER, F.col("ms"), "max", out="_prior", inclusive=False, splits=splits
+        rows, [], ARRIVAL_ORDER, F.col("ms"), "max", out="_prior", inclusive=False, splits=splits,
+        materialize_input=materialize_input,
     )
     if carried_max is not None:
         prior = prior.withColumn(

@@ -15,10 +15,12 @@ spread over ``buckets`` tasks. The result is exact.
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from tidelog.session import materialize
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -29,13 +31,14 @@ def _as_double(c: Column, dtype: str) -> Column:
     return c.cast("double")
 
 
-def cut_points(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
+def cut_points(df: DataFrame, column: str, buckets: int | None = None) -> list[float]:
     """Approximate quantile cut points of ``column`` (a number or timestamp).
 
     Only the column is read, and only ``buckets - 1`` numbers reach the driver. Any cut
     points give exact results; quantiles keep the buckets about equal in size.
     """
     dtype = dict(df.dtypes)[column]
+    buckets = buckets or default_buckets(df.sparkSession)
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
@@ -46,18 +49,36 @@ def cut_points(df: DataFrame, column: str, buckets: int = DEFAULT_BUCKETS) -> li
     return sorted(set(float(q) for q in qs if q is not None))
 
 
-def bucket_of(value: Column, splits: list[float]) -> Column:
-    """Index of the range of sorted ``splits`` holding ``value``: 0 below the first cut,
-    ``len(splits)`` at or above the last. A balanced tree of comparisons, so each row
-    makes about log2(len(splits)) of them inside generated code."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value >= F.lit(splits[mid - 1]), build(mid, hi)).otherwise(build(lo, mid - 1))
+def bucket_of(value: Column, splits: list[float], cells: int | None = None) -> Column:
+    """A bucket index for ``value`` that never decreases as ``value`` grows: about the
+    number of sorted ``splits`` at or below it (0 below the first, ``len(splits)`` at or
+    above the last).
 
-    return build(0, len(splits)).cast("int")
+    The range between the first and last split is cut into equal-width cells, and a
+    literal array maps each cell to the bucket of its start, so each row costs one
+    division and one array lookup inside generated code, whatever the bucket count.
+    Equal values always share a bucket, which is all a running aggregate needs.
+    """
+    if not splits:
+        return F.lit(0)
+    lo, hi = splits[0], splits[-1]
+    top = len(splits)
+    if hi <= lo:
+        return F.when(value >= F.lit(lo), F.lit(top)).otherwise(F.lit(0))
+    cells = cells or min(1 << 16, 16 * (top + 1))
+    width = (hi - lo) / cells
+    lookup = [bisect.bisect_right(splits, lo + width * c) for c in range(cells)]
+    cell = F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(cells - 1)).cast("int")
+    inner = F.element_at(F.array(*[F.lit(b) for b in lookup]), cell + 1)
+    bucket = F.when(value < F.lit(lo), F.lit(0)).when(value >= F.lit(hi), F.lit(top)).otherwise(inner)
+    return F.coalesce(bucket, F.lit(0)).cast("int")
+
+
+def default_buckets(spark) -> int:
+    """Buckets for a running aggregate: twice the shuffle partitions, within [16, 16384],
+    so a global order or a hot key is spread over every reducer."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, min(16384, 2 * parts))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
@@ -77,8 +98,9 @@ def running_aggregate(
     agg: str = "sum",
     out: str = "running",
     inclusive: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     splits: list[float] | None = None,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``agg`` of ``value`` over the rows of the same ``keys`` that come
     before this row in ``order`` (and this row itself when ``inclusive``).
@@ -86,7 +108,8 @@ def running_aggregate(
     ``order`` must be a total order of the rows (for example arrival time then ``seq``).
     ``value=None`` counts rows. Keys compare null-safely. With ``inclusive=False`` the
     first row of a key gets null. ``splits`` are cut points for the first order column;
-    they are computed from ``df`` when not given.
+    they are computed from ``df`` when not given. ``materialize_input`` checkpoints the
+    rows first, for an input that is expensive to compute twice.
     """
     if agg not in _AGGS and value is not None:
         raise ValueError(f"agg must be one of {sorted(_AGGS)}")
@@ -98,6 +121,8 @@ def running_aggregate(
     if splits is None:
         splits = cut_points(df, first, buckets)
     rows = df.withColumn("_v", value).withColumn("_b", bucket_of(_as_double(F.col(first), dtype), splits))
+    if materialize_input:
+        rows = materialize(rows)
 
     gkeys = list(keys) + ["_b"]
     partial = rows.groupBy(*gkeys).agg(fn("_v").alias("_p"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.operators.running import cut_points, running_aggregate
+from tidelog.session import materialize
 
 
 def window_aggregate(
@@ -60,11 +61,12 @@ def sessions_by_key(df: DataFrame, key: str, ms: str, gap_ms: int, tie: str = "s
     share a session. Built from two running aggregates, so a key with a third of all rows
     is spread over many tasks: the previous time of each row, then its session's start.
     """
+    df = materialize(df)
     splits = cut_points(df, ms)
     order = [ms, tie]
     prev = running_aggregate(df, [key], order, F.col(ms), "max", out="_prev", inclusive=False, splits=splits)
-    flagged = prev.withColumn(
+    flagged = materialize(prev.withColumn(
         "_open", F.when(F.col("_prev").isNull() | ((F.col(ms) - F.col("_prev")) > gap_ms), F.col(ms))
-    )
+    ))
     started = running_aggregate(flagged, [key], order, F.col("_open"), "max", out="_start", splits=splits)
     return started.drop("_prev", "_open")

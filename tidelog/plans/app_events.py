@@ -88,7 +88,7 @@ def filter_non_empty(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_enrich_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted event with its province resolved through ``ip_geo``."""
     ev = accepted_events(spark, folder, ["seq", "ip", "province"])
-    out = lookup_enrich(ev, read_table(spark, folder, IP_GEO))
+    out = lookup_enrich(ev, read_table(spark, folder, IP_GEO, spread=False))
     return out.select("seq", "ip", "province_before", "province")
 
 
@@ -140,7 +140,7 @@ def _publish_launch_counts(
     """
     names = [k for k, _ in keys]
     raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
-    store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE))
+    store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False))
     publisher = hash_publisher(store, lambda b: hash_entries(b, hash_name, field, F.col("n")))
 
     def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -200,7 +200,7 @@ def launches_by_province(
     non-empty IP kept and their province resolved through ``ip_geo`` (broadcast after a
     size check) before counting.
     """
-    geo = read_table(spark, folder, IP_GEO)
+    geo = read_table(spark, folder, IP_GEO, spread=False)
     return _publish_launch_counts(
         spark, folder, work_dir or new_work_dir(spark, "launches_by_province"), horizon, max_files_per_trigger,
         [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province", province_field(),
@@ -241,7 +241,7 @@ def launches_by_province_async(
 
 def published_store(spark: SparkSession, work_dir: str, folder: str) -> DataFrame:
     """The hash store as a publishing job left it in ``work_dir``."""
-    return HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE)).read()
+    return HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False)).read()
 
 
 # ---------------------------------------------------------------- batch reports
@@ -250,15 +250,14 @@ def published_store(spark: SparkSession, work_dir: str, folder: str) -> DataFram
 def launch_counts_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of :func:`launches_by_province` (no publishing)."""
     ev = accepted_events(spark, folder, ["seq", "event", "ip", "province", "nu"])
-    return count_by(_kept_launches(ev, read_table(spark, folder, IP_GEO)), ["province", "nu"])
+    return count_by(_kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False)), ["province", "nu"])
 
 
-def province_count_trace(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
+def province_count_trace(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Running launch count per (province, nu) after each kept launch, in arrival order."""
-    raw = read_table(spark, folder, APP_LOG)
-    splits = cut_points(raw, "arrived_at", buckets)
+    splits = cut_points(read_table(spark, folder, APP_LOG, spread=False), "arrived_at", buckets)
     ev = accepted_events(spark, folder, ["seq", "arrived_at", "event", "ip", "province", "nu"])
-    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO))
+    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False))
     out = running_aggregate(
         kept, ["province", "nu"], ["arrived_at", "seq"], None, out="n", splits=splits
     )
@@ -268,14 +267,14 @@ def province_count_trace(spark: SparkSession, folder: str, buckets: int = 256) -
 def distinct_users_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Launches and exact distinct users per (province, nu)."""
     ev = accepted_events(spark, folder, ["seq", "event", "ip", "province", "nu", "uid"])
-    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO))
+    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False))
     return distinct_users_by(kept, ["province", "nu"])
 
 
 def approx_distinct_users_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Launches and estimated distinct users per (province, nu), in bounded memory."""
     ev = accepted_events(spark, folder, ["seq", "event", "ip", "province", "nu", "uid"])
-    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO))
+    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False))
     return approx_users_by(kept, ["province", "nu"])
 
 
@@ -292,7 +291,7 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_launches_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Launch counts per event-time hour, province and nu."""
     ev = accepted_events(spark, folder, ["seq", "event", "ip", "province", "nu", "time"])
-    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO)).where(F.col("time").isNotNull())
+    kept = _kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False)).where(F.col("time").isNotNull())
     hour = F.date_trunc("hour", F.timestamp_millis("time"))
     return count_by(kept.withColumn("hour_start", hour), ["hour_start", "province", "nu"])
 
@@ -301,7 +300,7 @@ def ip_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Event IPs that ``ip_geo`` cannot resolve, with their volume."""
     ev = accepted_events(spark, folder, ["seq", "ip", "uid", "arrived_at"])
     ev = keep_non_empty(ev, "ip")
-    geo = read_table(spark, folder, IP_GEO).select("ip")
+    geo = read_table(spark, folder, IP_GEO, spread=False).select("ip")
     from tidelog.operators.enrich import join_dimension
 
     misses = join_dimension(ev, geo, "ip", "left_anti")

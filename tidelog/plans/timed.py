@@ -42,16 +42,16 @@ def timed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None)
 
 
 def _with_lateness(spark: SparkSession, folder: str, delay_ms: int, size_ms: int = WINDOW_MS) -> DataFrame:
-    splits = cut_points(read_table(spark, folder, TIMED_LOG), "arrived_at")
+    splits = cut_points(read_table(spark, folder, TIMED_LOG, spread=False), "arrived_at")
     rows = accepted_timed(spark, folder, ["seq", "arrived_at", "ms", "k", "v"])
-    return flag_late(assign_watermark(rows, delay_ms, splits), size_ms)
+    return flag_late(assign_watermark(rows, delay_ms, splits, materialize_input=True), size_ms)
 
 
 def watermark_assign(spark: SparkSession, folder: str, delay_ms: int = 2000) -> DataFrame:
     """Each row with the watermark in force when it arrived (null for the first row)."""
-    splits = cut_points(read_table(spark, folder, TIMED_LOG), "arrived_at")
+    splits = cut_points(read_table(spark, folder, TIMED_LOG, spread=False), "arrived_at")
     rows = accepted_timed(spark, folder, ["seq", "arrived_at", "ms"])
-    return assign_watermark(rows, delay_ms, splits).select("seq", "ms", "watermark")
+    return assign_watermark(rows, delay_ms, splits, materialize_input=True).select("seq", "ms", "watermark")
 
 
 def event_window_sum(

@@ -15,7 +15,7 @@ from tidelog.operators.ingest import distinct_lines, parse_traffic, read_ingeste
 from tidelog.operators.partition import partition_by_key, partition_by_rule
 from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.transforms import render_record, tagged_render
-from tidelog.session import new_work_dir
+from tidelog.session import materialize, new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.table import UpsertTable
 from tidelog.sources.tables import read_table, stream_table
@@ -76,10 +76,10 @@ def run_traffic_totals(
     """One streaming aggregate of totals per website feeding both the hash store
     (hash ``traffic_total``) and the site table; returns the three outputs."""
     raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG, max_files_per_trigger), horizon)
-    store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE))
+    store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False))
     sites = UpsertTable(
         spark, f"{work_dir}/site_totals", SITE_TABLE_SCHEMA, "domain", "consume",
-        read_table(spark, folder, SITE_TOTALS),
+        read_table(spark, folder, SITE_TOTALS, spread=False),
     )
     to_hash = hash_publisher(store, lambda b: hash_entries(b, "traffic_total", F.col("website"), F.col("consume")))
 
@@ -110,10 +110,10 @@ def traffic_totals_db(spark: SparkSession, folder: str, work_dir: str | None = N
     return sites.read()
 
 
-def traffic_running_trace(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
+def traffic_running_trace(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Each website's running total after every accepted line, in arrival order."""
-    splits = cut_points(read_table(spark, folder, ACCESS_LOG), "arrived_at", buckets)
-    rows = accepted_traffic(spark, folder)
+    splits = cut_points(read_table(spark, folder, ACCESS_LOG, spread=False), "arrived_at", buckets)
+    rows = materialize(accepted_traffic(spark, folder))
     first = rows.groupBy("website").agg(F.min_by("date", F.struct("arrived_at", "seq")).alias("first_date"))
     running = running_aggregate(
         rows, ["website"], ["arrived_at", "seq"], F.col("consume").cast("bigint"), "sum",

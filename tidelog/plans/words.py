@@ -112,11 +112,13 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "n")
 
 
-def word_count_trace(spark: SparkSession, folder: str, buckets: int = 256) -> DataFrame:
+def word_count_trace(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
     """Running count of each word at every occurrence, in arrival order."""
-    splits = cut_points(read_table(spark, folder, WORD_LINES), "arrived_at", buckets)
+    splits = cut_points(read_table(spark, folder, WORD_LINES, spread=False), "arrived_at", buckets)
     words = normalized_tokens(word_lines(spark, folder), keep=["arrived_at"]).where(F.col("word") != F.lit(""))
-    out = running_aggregate(words, ["word"], ["arrived_at", "seq", "pos"], None, out="n", splits=splits)
+    out = running_aggregate(
+        words, ["word"], ["arrived_at", "seq", "pos"], None, out="n", splits=splits, materialize_input=True
+    )
     return out.select("seq", "pos", "word", "n")
 
 

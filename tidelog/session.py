@@ -94,3 +94,17 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("tidelog", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Compute ``df`` once as a parquet table in the shared checkpoint folder and read it
+    back, cutting its lineage.
+
+    For inputs that a job reads more than once (a running aggregate reads its rows for
+    the partials and again for the final pass): the upstream parse and dedup then run
+    once, and a lost executor re-reads the table instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tidelog/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,9 +9,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` (a parquet file or folder) in ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of table ``name`` (a parquet file or folder) in ``folder``.
+
+    When the scan splits into fewer partitions than the cluster has cores (a small table,
+    or one stored as a single row group), the rows are spread over that many partitions
+    so per-line parsing uses every core. Log tables are spread by a hash of ``seq``: no
+    sort is needed, and because copies share their ``seq``, the later dedup (which groups
+    by columns including ``seq``) finds its input already clustered and adds no shuffle.
+    A large table already splits into many partitions and is read as is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "seq") if "seq" in df.columns else df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
