@@ -135,7 +135,7 @@ def event_window_sum_native(
         [F.sum(F.col("v").cast("bigint")).alias("v_sum")],
     )
     run_available(sums, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
-                  sink_path=f"{work_dir}/sums")
+                  sink_path=f"{work_dir}/sums", idle_batches=True)
     return spark.read.schema(sums.schema).parquet(f"{work_dir}/sums")
 
 

@@ -55,6 +55,8 @@ class ExactEventWindows:
         rows = parse_timed(lines).tagged.where(F.col("accepted")).select("seq", "arrived_at", "ms", "k", "v")
         rows = rows.persist()
         try:
+            if rows.isEmpty():
+                return
             carried = self.max_seen.read(before=batch_id).agg(F.max("max_ms").alias("m")).first()["m"]
             carried_col = F.lit(carried).cast("bigint")
             flagged = flag_late(assign_watermark(rows, self.delay_ms, carried_max=carried_col), self.size_ms)

@@ -21,10 +21,16 @@ STATE_SETTINGS = {
 }
 
 
+NO_DATA_KEY = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 @contextmanager
-def _state_settings(spark: SparkSession):
+def _state_settings(spark: SparkSession, idle_batches: bool):
+    settings = dict(STATE_SETTINGS)
+    if not idle_batches:
+        settings[NO_DATA_KEY] = ("true", "false")
     previous = {}
-    for key, (default, wanted) in STATE_SETTINGS.items():
+    for key, (default, wanted) in settings.items():
         current = spark.conf.get(key, None)
         if current is None or current == default:
             previous[key] = current
@@ -47,12 +53,16 @@ def run_available(
     sink_format: str | None = None,
     sink_path: str | None = None,
     query_name: str | None = None,
+    idle_batches: bool = False,
 ) -> None:
     """Process everything available now, in one or more micro-batches, then stop.
 
     Progress is kept in ``checkpoint``: running again with the same folder resumes after
     the last committed micro-batch, so input is neither skipped nor counted twice.
     Either ``on_batch`` (a ``foreachBatch`` function) or a file sink is used.
+    ``idle_batches`` keeps Spark's extra micro-batches that run with no new input only to
+    advance watermarks; only queries that emit on a watermark (windows in append mode)
+    need them, so they are off by default.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -61,7 +71,7 @@ def run_available(
         writer = writer.foreachBatch(on_batch)
     else:
         writer = writer.format(sink_format or "parquet").option("path", sink_path)
-    with _state_settings(stream.sparkSession):
+    with _state_settings(stream.sparkSession, idle_batches):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     exc = query.exception()
