@@ -349,21 +349,21 @@ def app_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Resent events merged: one row per event identity, the first arrival kept.
 
     Identity is (uid, device, event, time), all non-null; events with a null identity
-    field stay alone. ``min_by`` picks the first arrival in one hash aggregate with
-    partial aggregation, so a hot identity is combined map-side.
+    field stay alone (their group key also holds their own ``seq``). One hash aggregate
+    with partial aggregation, so a hot identity is combined map-side; ``min_by`` picks
+    the first arrival.
     """
     ev = accepted_events(spark, folder, ["seq", "arrived_at", "uid", "device", "event", "time"])
     ident = ["uid", "device", "event", "time"]
     complete = F.lit(True)
     for c in ident:
         complete = complete & F.col(c).isNotNull()
-    full = ev.where(complete)
-    alone = ev.where(~complete).select("seq", *ident, F.lit(1).cast("bigint").alias("copies"))
-    merged = full.groupBy(*ident).agg(
+    ev = ev.withColumn("_alone", F.when(~complete, F.col("seq")))
+    merged = ev.groupBy(*ident, "_alone").agg(
         F.min_by("seq", F.struct("arrived_at", "seq")).alias("seq"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return merged.select("seq", *ident, "copies").unionByName(alone)
+    return merged.select("seq", *ident, "copies")
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
