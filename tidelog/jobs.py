@@ -70,4 +70,7 @@ JOBS = {
     "project_map": pairs.project_map,
     "stateful_block_average": pairs.stateful_block_average,
     "ingest_reject_summary": quality.ingest_reject_summary,
+    "launches_by_channel_version": app.launches_by_channel_version,
+    "late_rows_by_window": timed.late_rows_by_window,
+    "rejected_lines": quality.rejected_lines,
 }

@@ -377,3 +377,19 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.percentile_approx("lag_ms", 0.99, 10_000).cast("bigint").alias("p99"),
         F.max("lag_ms").alias("max_lag"),
     )
+
+
+def launches_by_channel_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily launches per distribution channel and app version, with the new-user share.
+
+    Launches as everywhere (event exactly ``startup``) with a known event time; the day
+    is the UTC date of that time. Null channel or version form their own groups.
+    """
+    ev = accepted_events(spark, folder, ["seq", "event", "channel", "version", "nu", "time"])
+    launches = keep_event_type(ev).where(F.col("time").isNotNull())
+    day = F.to_date(F.timestamp_millis("time"))
+    out = launches.groupBy(day.alias("day"), "channel", "version").agg(
+        F.count(F.lit(1)).alias("launches"),
+        F.count(F.when(F.col("nu") == 1, F.lit(1))).alias("new_launches"),
+    )
+    return out.withColumn("new_share", F.col("new_launches") / F.col("launches"))

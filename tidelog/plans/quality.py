@@ -36,3 +36,19 @@ def ingest_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected line of every raw log, once per ``seq``: ``source``, ``seq``, ``line``.
+
+    The combined quarantine, for inspecting what the ingestion jobs set aside.
+    """
+    parts = []
+    for name, parse in PARSERS.items():
+        tagged = parse(read_table(spark, folder, name)).tagged
+        rejected = tagged.where(~F.col("accepted")).select("seq", "line").distinct()
+        parts.append(rejected.select(F.lit(name).alias("source"), "seq", "line"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

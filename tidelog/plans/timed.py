@@ -159,3 +159,24 @@ def session_window_sum(spark: SparkSession, folder: str, gap_ms: int = 30_000) -
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("v").cast("bigint")).alias("v_sum"),
     ).drop("_start")
+
+
+def late_rows_by_window(spark: SparkSession, folder: str, delay_ms: int = 0) -> DataFrame:
+    """Per 5-second event-time window and key: rows, late rows and the largest lateness.
+
+    ``max_late_ms`` is how far the watermark had passed the window's last millisecond
+    when its latest late row arrived (null when no row was late): the extra delay that
+    would have kept every row of the window.
+    """
+    flagged = _with_lateness(spark, folder, delay_ms)
+    behind = F.col("watermark") - (F.col("window_start_ms") + F.lit(WINDOW_MS - 1))
+    out = flagged.groupBy("window_start_ms", "k").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("is_late"), F.lit(1))).alias("late"),
+        F.max(F.when(F.col("is_late"), behind)).alias("max_late_ms"),
+    )
+    return out.select(
+        F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
+        "k", "rows", "late", "max_late_ms",
+    )
