@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as multisets of rows."""
+"""Comparing a Spark result with the expected rows, as multisets."""
 
 from __future__ import annotations
 
@@ -44,6 +44,6 @@ def assert_same(spark_rows: Counter, ref_rows: Counter, label: str = "") -> None
     only_spark = list((spark_rows - ref_rows).elements())[:10]
     only_ref = list((ref_rows - spark_rows).elements())[:10]
     raise AssertionError(
-        f"{label}: {sum(spark_rows.values())} rows vs {sum(ref_rows.values())} reference rows\n"
-        f"only in result: {only_spark}\nonly in reference: {only_ref}"
+        f"{label}: {sum(spark_rows.values())} rows vs {sum(ref_rows.values())} expected rows\n"
+        f"only in result: {only_spark}\nonly expected: {only_ref}"
     )

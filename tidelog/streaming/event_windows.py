@@ -53,9 +53,10 @@ class ExactEventWindows:
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         rows = parse_timed(lines).tagged.where(F.col("accepted")).select("seq", "arrived_at", "ms", "k", "v")
+        # Computed once (the stateful dedup runs once per micro-batch), then reused.
         rows = rows.persist()
         try:
-            if rows.isEmpty():
+            if rows.count() == 0:
                 return
             carried = self.max_seen.read(before=batch_id).agg(F.max("max_ms").alias("m")).first()["m"]
             carried_col = F.lit(carried).cast("bigint")
