@@ -12,9 +12,13 @@ PRODUCT = T.StructType(
     [T.StructField("category", T.StringType()), T.StructField("name", T.StringType())]
 )
 
-# How an app-event line is read. Integer fields are read as their JSON text so that a
-# quoted integer ("1") and a bare one (1) both reach the typed conversion, and so that a
-# value of the wrong type nulls only that field instead of the whole record.
+# Name of the field that holds a line's text when the line is not valid JSON.
+CORRUPT = "_corrupt"
+
+# How an app-event line is read. Every field is read as its JSON text: a quoted integer
+# ("1") and a bare one (1) both reach the typed conversion, a value of the wrong type
+# nulls only that field, and the corrupt-record field is set only for text that is not
+# one JSON object. ``product`` is parsed from its own text afterwards.
 APP_EVENT_JSON = T.StructType(
     [T.StructField(f, T.StringType()) for f in APP_STRING_FIELDS]
     + [
@@ -24,8 +28,9 @@ APP_EVENT_JSON = T.StructType(
         T.StructField("time", T.StringType()),
     ]
     + [T.StructField(f, T.StringType()) for f in APP_TAIL_STRING_FIELDS]
-    + [T.StructField("product", PRODUCT)]
+    + [T.StructField("product", T.StringType()), T.StructField(CORRUPT, T.StringType())]
 )
+PRODUCT_JSON = T.StructType(PRODUCT.fields + [T.StructField(CORRUPT, T.StringType())])
 
 # The typed app event, as the jobs see it.
 APP_EVENT_COLUMNS = (

@@ -16,6 +16,8 @@ from tidelog.functions.schemas import (
     APP_EVENT_JSON,
     APP_STRING_FIELDS,
     APP_TAIL_STRING_FIELDS,
+    CORRUPT,
+    PRODUCT_JSON,
 )
 from tidelog.functions.text import INT_PATTERN, int_or_null, split_fields
 
@@ -120,14 +122,24 @@ def parse_measures(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
     return _finish(tagged, ok, ["seq", "arrived_at", "k", "v"], "measure", on_error)
 
 
-def json_object_ok(line: Column | str) -> Column:
-    """True when the text is one JSON object (surrounding white space allowed)."""
-    line = F.col(line) if isinstance(line, str) else line
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+
+def json_object_ok(parsed: Column, line: Column) -> Column:
+    """True when the text parsed into ``parsed`` is one JSON object (white space around
+    it allowed): it parsed, the parser flagged nothing, and it ends with the object."""
     return F.coalesce(
-        F.json_object_keys(line).isNotNull() & line.rlike(r"\}[ \t\r\n]*\z"), F.lit(False)
+        parsed.isNotNull() & parsed[CORRUPT].isNull() & line.rlike(r"\}[ \t\r\n]*\z"), F.lit(False)
     )
 
 
+def parse_object(text: Column, schema) -> Column:
+    """A JSON object held in ``text`` as a struct, or null when it is not one."""
+    p = F.from_json(text, schema, JSON_OPTIONS)
+    fields = [f.name for f in schema.fields if f.name != CORRUPT]
+    return F.when(p.isNotNull() & p[CORRUPT].isNull(), F.struct(*[p[f].alias(f) for f in fields]))
+
+
 def parse_app_events(lines: DataFrame, keep: list[str] | None = None) -> Ingested:
     """JSON app-event lines bound to the declared event schema.
 
@@ -136,7 +148,7 @@ def parse_app_events(lines: DataFrame, keep: list[str] | None = None) -> Ingeste
     value. ``keep`` names extra input columns (such as ``source``) to carry along.
     """
     keep = keep or []
-    j = F.from_json("line", APP_EVENT_JSON)
+    j = F.from_json("line", APP_EVENT_JSON, JSON_OPTIONS)
     parsed = lines.select(
         "seq",
         "arrived_at",
@@ -153,13 +165,14 @@ def parse_app_events(lines: DataFrame, keep: list[str] | None = None) -> Ingeste
             int_or_null(F.col("_j.time"), 64).alias("time"),
         ]
         + [F.col(f"_j.{f}").alias(f) for f in APP_TAIL_STRING_FIELDS]
-        + [F.col("_j.product").alias("product")]
+        + [parse_object(F.col("_j.product"), PRODUCT_JSON).alias("product")]
     )
-    tagged = parsed.select("seq", "arrived_at", *keep, "line", *cols)
+    ok = json_object_ok(F.col("_j"), F.col("line"))
+    tagged = parsed.select("seq", "arrived_at", *keep, "line", *cols, ok.alias("accepted"))
     columns = ["seq", "arrived_at", *keep] + [
         *APP_STRING_FIELDS, "nu", "nu2", "ip", "time", *APP_TAIL_STRING_FIELDS, "product"
     ]
-    return _finish(tagged, json_object_ok("line"), columns, "app event", "quarantine")
+    return Ingested(tagged, columns, "app event")
 
 
 def write_ingested(ing: Ingested, path: str) -> None:

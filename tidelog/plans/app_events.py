@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.text import null_text
-from tidelog.operators.enrich import TableResolver, lookup_enrich, lookup_enrich_async
+from tidelog.operators.enrich import (
+    BROADCAST_MAX_ROWS,
+    TableResolver,
+    fits_broadcast,
+    join_dimension,
+    lookup_enrich,
+    lookup_enrich_async,
+)
 from tidelog.operators.ingest import distinct_lines, parse_app_events, read_ingested, write_ingested
 from tidelog.operators.launches import (
     approx_users_by,
@@ -45,10 +52,10 @@ def accepted_events(spark: SparkSession, folder: str, columns: list[str]) -> Dat
     return distinct_lines(ing.tagged.where(F.col("accepted")).select(*columns))
 
 
-def _kept_launches(events: DataFrame, geo: DataFrame) -> DataFrame:
+def _kept_launches(events: DataFrame, geo: DataFrame, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
     """Launches with a non-empty IP, province resolved with fallback to the event's own."""
     launches = keep_non_empty(keep_event_type(events), "ip")
-    return lookup_enrich(launches, geo)
+    return lookup_enrich(launches, geo, max_broadcast_rows=max_broadcast_rows)
 
 
 # ---------------------------------------------------------------- ingestion and filters
@@ -201,10 +208,13 @@ def launches_by_province(
     size check) before counting.
     """
     geo = read_table(spark, folder, IP_GEO, spread=False)
+    # Decided once for the whole stream rather than in every micro-batch.
+    if fits_broadcast(geo):
+        geo = F.broadcast(geo)
     return _publish_launch_counts(
         spark, folder, work_dir or new_work_dir(spark, "launches_by_province"), horizon, max_files_per_trigger,
         [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province", province_field(),
-        lambda ev: _kept_launches(ev.select("seq", "event", "ip", "province", "nu"), geo).select("province", "nu"),
+        lambda ev: _kept_launches(ev.select("seq", "event", "ip", "province", "nu"), geo, None).select("province", "nu"),
         quarantine=True,
     )
 
@@ -301,8 +311,6 @@ def ip_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     ev = accepted_events(spark, folder, ["seq", "ip", "uid", "arrived_at"])
     ev = keep_non_empty(ev, "ip")
     geo = read_table(spark, folder, IP_GEO, spread=False).select("ip")
-    from tidelog.operators.enrich import join_dimension
-
     misses = join_dimension(ev, geo, "ip", "left_anti")
     return misses.groupBy("ip").agg(
         F.count(F.lit(1)).alias("events"),
