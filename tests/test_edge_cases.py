@@ -12,7 +12,14 @@ from tidelog.operators.enrich import lookup_enrich, lookup_enrich_async
 from tidelog.operators.ingest import parse_app_events, parse_measures, parse_timed, parse_traffic
 from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
 from tidelog.operators.launches import count_by, keep_event_type, keep_non_empty, province_field
-from tidelog.operators.transforms import co_map_scalar, tokenize_normalized, tokenize_raw, union_lines
+from tidelog.operators.transforms import (
+    co_map_scalar,
+    project_map,
+    tokenize_normalized,
+    tokenize_raw,
+    union_lines,
+    unwrap,
+)
 from tidelog.operators.windows import window_aggregate
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
@@ -191,3 +198,12 @@ def test_union_and_co_map(spark):
     texts = spark.createDataFrame([("ab",), ("straße",)], "line string")
     nums = spark.createDataFrame([(3,), (None,), (-2,)], "v bigint")
     assert sorted(r.value for r in co_map_scalar(texts, nums).collect()) == ["-20", "30", "AB", "STRASSE"]
+
+
+def test_project_map_round_trips_through_the_record(spark):
+    pairs = spark.createDataFrame([(1, 2, 21), (2, None, None), (3, 5, -4)], "seq bigint, k bigint, v bigint")
+    out = project_map(pairs)
+    assert sorted((r.seq, r.doubled, r.one) for r in out.collect()) == [(1, 42, 1), (2, None, 1), (3, -8, 1)]
+    back = {r.seq: (r.k, r.v) for r in out.select("seq", *[f"rec.{c}" for c in ("k", "v")]).collect()}
+    assert back == {1: (2, 21), 2: (None, None), 3: (5, -4)}
+    assert unwrap(out).columns == ["k", "v"]

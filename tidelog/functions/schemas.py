@@ -31,16 +31,3 @@ APP_EVENT_JSON = T.StructType(
     + [T.StructField("product", T.StringType()), T.StructField(CORRUPT, T.StringType())]
 )
 PRODUCT_JSON = T.StructType(PRODUCT.fields + [T.StructField(CORRUPT, T.StringType())])
-
-# The typed app event, as the jobs see it.
-APP_EVENT_COLUMNS = (
-    APP_STRING_FIELDS + ["nu", "nu2", "ip", "time"] + APP_TAIL_STRING_FIELDS + ["product"]
-)
-
-LINE_TABLE = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
