@@ -109,3 +109,12 @@ def test_block_average_stream_restart(spark, small, tmp_path):
         wave(i)
         out = pairs.stateful_block_average(spark, dest, work_dir=work, max_files_per_trigger=1)
     assert_same(rows_of_spark(out), expected(small, "stateful_block_average"), "block average")
+
+
+def test_event_dedup_stream_remembers_identities(spark, small, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    wave = land(spark, small, dest, "app_log", 3)
+    for i in range(3):
+        wave(i)
+        out = app_events.app_event_dedup_stream(spark, dest, work_dir=work, max_files_per_trigger=2)
+    assert_same(rows_of_spark(out), expected(small, "app_event_dedup"), "app_event_dedup stream")

@@ -27,7 +27,7 @@ JOBS = {
     "ip_lookup_misses": app.ip_lookup_misses,
     "new_user_share_by_os_daily": app.new_user_share_by_os_daily,
     "user_sessions": app.user_sessions,
-    "app_event_dedup": app.app_event_dedup,
+    "app_event_dedup": app.app_event_dedup_stream,
     "arrival_lag_quantiles": app.arrival_lag_quantiles,
     "traffic_ingest": traffic.traffic_ingest,
     "traffic_running_sum": traffic.traffic_running_sum,

@@ -40,6 +40,7 @@ from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
+from tidelog.streaming.runner import run_available
 
 APP_LOG, IP_GEO, KV_STORE = "app_log", "ip_geo", "kv_store"
 
@@ -362,16 +363,7 @@ def app_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     the first arrival.
     """
     ev = accepted_events(spark, folder, ["seq", "arrived_at", "uid", "device", "event", "time"])
-    ident = ["uid", "device", "event", "time"]
-    complete = F.lit(True)
-    for c in ident:
-        complete = complete & F.col(c).isNotNull()
-    ev = ev.withColumn("_alone", F.when(~complete, F.col("seq")))
-    merged = ev.groupBy(*ident, "_alone").agg(
-        F.min_by("seq", F.struct("arrived_at", "seq")).alias("seq"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return merged.select("seq", *ident, "copies")
+    return _dedup_aggregate(ev).select("seq", "uid", "device", "event", "time", "copies")
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,3 +393,61 @@ def launches_by_channel_version(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("nu") == 1, F.lit(1))).alias("new_launches"),
     )
     return out.withColumn("new_share", F.col("new_launches") / F.col("launches"))
+
+
+DEDUP_SCHEMA = T.StructType(
+    [
+        T.StructField("uid", T.StringType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("event", T.StringType()),
+        T.StructField("time", T.LongType()),
+        T.StructField("_alone", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("copies", T.LongType()),
+        T.StructField("_batch", T.LongType()),
+    ]
+)
+
+
+def _dedup_aggregate(events: DataFrame) -> DataFrame:
+    ident = ["uid", "device", "event", "time"]
+    complete = F.lit(True)
+    for c in ident:
+        complete = complete & F.col(c).isNotNull()
+    keyed = events.withColumn("_alone", F.when(~complete, F.col("seq")))
+    return keyed.groupBy(*ident, "_alone").agg(
+        F.min_by("seq", F.struct("arrived_at", "seq")).alias("seq"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def app_event_dedup_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming form of :func:`app_event_dedup`; the deduplicated events are a table.
+
+    The first arrival and copy count of every identity live in Spark's state store, so
+    identities are remembered across micro-batches and restarts. Each micro-batch writes
+    the identities it changed to a change log (one folder per batch id, rewritten on
+    replay); the table is the latest entry of each identity in that log.
+    """
+    work_dir = work_dir or new_work_dir(spark, "app_event_dedup")
+    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files_per_trigger), horizon)
+    events = parse_app_events(raw).tagged.where(F.col("accepted"))
+    changes_dir = f"{work_dir}/changes"
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{changes_dir}/batch={batch_id:012d}"
+        )
+
+    run_available(_dedup_aggregate(events), f"{work_dir}/checkpoint", on_batch, "update")
+    log = spark.read.schema(DEDUP_SCHEMA).parquet(changes_dir)
+    latest = log.groupBy("uid", "device", "event", "time", "_alone").agg(
+        F.max_by(F.struct("seq", "copies"), "_batch").alias("_last")
+    )
+    return latest.select("_last.seq", "uid", "device", "event", "time", "_last.copies")
