@@ -118,3 +118,22 @@ def test_event_dedup_stream_remembers_identities(spark, small, tmp_path):
         wave(i)
         out = app_events.app_event_dedup_stream(spark, dest, work_dir=work, max_files_per_trigger=2)
     assert_same(rows_of_spark(out), expected(small, "app_event_dedup"), "app_event_dedup stream")
+
+
+def test_word_count_trace_stream_equals_batch_trace(spark, small, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    wave = land(spark, small, dest, "word_lines", 3, files_per_wave=1)
+    for i in range(3):
+        wave(i)
+        out = words.word_count_trace_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
+    assert_same(rows_of_spark(out), expected(small, "word_count_trace"), "word_count_trace stream")
+
+
+def test_province_count_trace_stream_equals_batch_trace(spark, small, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    copy_static(spark, small, dest)
+    wave = land(spark, small, dest, "app_log", 2, files_per_wave=1)
+    for i in range(2):
+        wave(i)
+        out = app_events.province_count_trace_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
+    assert_same(rows_of_spark(out), expected(small, "province_count_trace"), "province_count_trace stream")

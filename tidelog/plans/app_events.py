@@ -41,6 +41,7 @@ from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
 from tidelog.streaming.runner import run_available
+from tidelog.streaming.traces import running_trace
 
 APP_LOG, IP_GEO, KV_STORE = "app_log", "ip_geo", "kv_store"
 
@@ -451,3 +452,25 @@ def app_event_dedup_stream(
         F.max_by(F.struct("seq", "copies"), "_batch").alias("_last")
     )
     return latest.select("_last.seq", "uid", "device", "event", "time", "_last.copies")
+
+
+def province_count_trace_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming form of :func:`province_count_trace`: each kept launch with its
+    (province, nu) running count, emitted as lines arrive (checkpointed)."""
+    work_dir = work_dir or new_work_dir(spark, "province_count_trace")
+    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files_per_trigger), horizon)
+    ev = parse_app_events(raw).tagged.where(F.col("accepted")).select("seq", "arrived_at", "event", "ip", "province", "nu")
+    geo = read_table(spark, folder, IP_GEO, spread=False)
+    if fits_broadcast(geo):
+        geo = F.broadcast(geo)
+    kept = _kept_launches(ev, geo, None).select("seq", "arrived_at", "province", "nu")
+    trace = running_trace(kept, ["province", "nu"], ["arrived_at", "seq"], ["seq", "province", "nu"], out="n")
+    run_available(trace, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
+                  sink_path=f"{work_dir}/trace")
+    return spark.read.schema(trace.schema).parquet(f"{work_dir}/trace")

@@ -27,6 +27,7 @@ from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
 from tidelog.streaming.keyed import run_native_aggregate
 from tidelog.streaming.runner import run_available
+from tidelog.streaming.traces import running_trace
 
 WORD_LINES = "word_lines"
 
@@ -142,3 +143,21 @@ def stream_union(spark: SparkSession, folder: str, work_dir: str | None = None)
     run_available(merged, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
                   sink_path=f"{work_dir}/lines")
     return spark.read.schema("line string").parquet(f"{work_dir}/lines")
+
+
+def word_count_trace_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming form of :func:`word_count_trace`: every occurrence of a word with the
+    word's running count, emitted as the lines arrive (checkpointed; resumes after a stop)."""
+    work_dir = work_dir or new_work_dir(spark, "word_count_trace")
+    lines = distinct_seq_stream(stream_table(spark, folder, WORD_LINES, max_files_per_trigger), horizon)
+    words = normalized_tokens(lines, keep=["arrived_at"]).where(F.col("word") != F.lit(""))
+    trace = running_trace(words, ["word"], ["arrived_at", "seq", "pos"], ["seq", "pos", "word"], out="n")
+    run_available(trace, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
+                  sink_path=f"{work_dir}/trace")
+    return spark.read.schema(trace.schema).parquet(f"{work_dir}/trace")
