@@ -132,3 +132,23 @@ def test_text_scan_reads_every_line(spark, tmp_path):
     (folder / "a.txt").write_text("x\n\ny,z\n", encoding="utf-8")
     (folder / "b.txt").write_text("x\n", encoding="utf-8")
     assert sorted(r.value for r in scan_text(spark, str(folder)).collect()) == ["", "x", "x", "y,z"]
+
+
+def test_keyed_log_compacts_and_keeps_replays_exact(spark, tmp_path):
+    from tidelog.sinks.snapshots import KeyedTable
+
+    schema = "k string, v bigint"
+    base = spark.createDataFrame([("a", -1), ("z", 9)], schema)
+    table = KeyedTable(spark, str(tmp_path / "t"), base.schema, ["k"], base, compact_every=2)
+    for version in range(7):
+        table.upsert(spark.createDataFrame([("a", version), (f"k{version}", version), (None, version)], schema), version)
+        if version == 5:
+            as_of_5 = {r.k: r.v for r in table.read().collect()}
+    want = {"a": 6, "z": 9, None: 6, **{f"k{i}": i for i in range(7)}}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    # The state before the newest version stays readable (a replay starts from it).
+    assert {r.k: r.v for r in table.read(before=6).collect()} == as_of_5
+    # A replayed last version reads the state before it and rewrites the same rows.
+    table.upsert(spark.createDataFrame([("a", 6), ("k6", 6), (None, 6)], schema), 6)
+    assert {r.k: r.v for r in table.read().collect()} == want
+    assert len(table._versions("log")) <= 3

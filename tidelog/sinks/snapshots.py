@@ -99,13 +99,91 @@ def replace_rows(prev: DataFrame, updates: DataFrame, keys: list[str]) -> DataFr
     return kept.unionByName(updates.select(prev.columns))
 
 
-class KeyedTable(SnapshotTable):
-    """A snapshot table with a key; :meth:`upsert` replaces rows by key."""
+class KeyedTable:
+    """A keyed table kept as a base plus a log of the rows each version changed.
+
+    ``upsert(rows, version)`` writes only ``rows`` (the keys that changed) to
+    ``log/v=<version>``, so a micro-batch costs what it changed, not the table's size;
+    rewriting a version is idempotent. Reading takes the newest logged row of each key
+    over the base. Every ``compact_every`` versions the log up to the previous version is
+    folded into a snapshot and those log folders are removed; the version before the
+    newest stays readable, so a replayed micro-batch still reads the state it started
+    from.
+    """
 
-    def __init__(self, spark, folder, schema, keys: list[str], base: DataFrame | None = None):
-        super().__init__(spark, folder, schema, base)
-        self.keys = keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        keys: list[str],
+        base: DataFrame | None = None,
+        compact_every: int = 32,
+    ):
+        self.spark, self.folder, self.schema, self.keys = spark, folder.rstrip("/"), schema, keys
+        self.base, self.compact_every = base, compact_every
+        self.values = [f.name for f in schema.fields if f.name not in keys]
 
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        prev = self.read(before=version)
-        self.commit(replace_rows(prev, updates, self.keys), version)
+    # -- layout
+    def _versions(self, sub: str) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, f"{self.folder}/{sub}"):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.folder}/{sub}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _path(self, sub: str, version: int) -> str:
+        return f"{self.folder}/{sub}/v={version:012d}"
+
+    def _typed(self, df: DataFrame) -> DataFrame:
+        return df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    # -- reading
+    def _start(self, before: int | None) -> tuple[DataFrame, int | None]:
+        snaps = [v for v in self._versions("snap") if before is None or v < before]
+        if snaps:
+            return self.spark.read.schema(self.schema).parquet(self._path("snap", snaps[-1])), snaps[-1]
+        if self.base is not None:
+            return self._typed(self.base), None
+        return self.spark.createDataFrame([], self.schema), None
+
+    def changes(self, after: int | None, before: int | None) -> DataFrame | None:
+        """Newest logged row of each key among versions in (after, before)."""
+        vs = [v for v in self._versions("log") if (after is None or v > after) and (before is None or v < before)]
+        if not vs:
+            return None
+        log = self.spark.read.schema(self.schema).parquet(*[self._path("log", v) for v in vs]).withColumn(
+            "_v", F.regexp_extract(F.input_file_name(), r"/v=([0-9]+)/", 1).cast("bigint")
+        )
+        if not self.values:
+            return log.select(*self.keys).distinct()
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "_v").alias("_n"))
+        return newest.select(*self.keys, *[F.col(f"_n.{c}").alias(c) for c in self.values])
+
+    def apply(self, start: DataFrame, changes: DataFrame) -> DataFrame:
+        """The table after ``changes``; by default each changed key's row is replaced."""
+        return replace_rows(start, changes, self.keys)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the newest version older than ``before`` (all, if None)."""
+        start, snap = self._start(before)
+        ch = self.changes(snap, before)
+        return start if ch is None else self.apply(start, ch)
+
+    # -- writing
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        self._typed(rows).write.mode("overwrite").parquet(self._path("log", version))
+        logged = self._versions("log")
+        if len(logged) > self.compact_every:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Fold everything older than ``version`` into a snapshot at ``version - 1``."""
+        target = version - 1
+        self._typed(self.read(before=version)).write.mode("overwrite").parquet(self._path("snap", target))
+        for v in self._versions("log"):
+            if v <= target:
+                delete_path(self.spark, self._path("log", v))
+        for v in self._versions("snap"):
+            if v < target:
+                delete_path(self.spark, self._path("snap", v))

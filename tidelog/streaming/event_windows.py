@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidelog.operators.ingest import parse_timed
 from tidelog.operators.lateness import assign_watermark, flag_late
-from tidelog.sinks.snapshots import KeyedTable, SnapshotTable
+from tidelog.sinks.snapshots import KeyedTable, SnapshotTable, _null_safe_keys
 from tidelog.streaming.keyed import add_totals
 from tidelog.streaming.runner import run_available
 
@@ -67,7 +67,10 @@ class ExactEventWindows:
                 .groupBy("window_start_ms", "k")
                 .agg(F.sum(F.col("v").cast("bigint")).alias("v_sum"))
             )
-            self.sums.commit(add_totals(self.sums.read(before=batch_id), partial, ["window_start_ms", "k"], "v_sum"), batch_id)
+            keys = ["window_start_ms", "k"]
+            prev = self.sums.read(before=batch_id)
+            touched = prev.join(partial.select(keys), _null_safe_keys(prev, partial.select(keys), keys), "left_semi")
+            self.sums.upsert(add_totals(touched, partial, keys, "v_sum"), batch_id)
             flagged.where(F.col("is_late")).select("seq", "ms", "k", "v").write.mode("overwrite").parquet(
                 f"{self.late_dir}/batch={batch_id:012d}"
             )
