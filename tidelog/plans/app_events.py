@@ -37,6 +37,7 @@ from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.windows import sessions_by_key
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
+from tidelog.sinks.snapshots import KeyedTable
 from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
@@ -405,7 +406,6 @@ DEDUP_SCHEMA = T.StructType(
         T.StructField("_alone", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("copies", T.LongType()),
-        T.StructField("_batch", T.LongType()),
     ]
 )
 
@@ -432,26 +432,20 @@ def app_event_dedup_stream(
     """Streaming form of :func:`app_event_dedup`; the deduplicated events are a table.
 
     The first arrival and copy count of every identity live in Spark's state store, so
-    identities are remembered across micro-batches and restarts. Each micro-batch writes
-    the identities it changed to a change log (one folder per batch id, rewritten on
-    replay); the table is the latest entry of each identity in that log.
+    identities are remembered across micro-batches and restarts. Each micro-batch logs
+    the identities it changed (a keyed table, compacted now and then); the table is the
+    newest entry of each identity.
     """
     work_dir = work_dir or new_work_dir(spark, "app_event_dedup")
     raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files_per_trigger), horizon)
     events = parse_app_events(raw).tagged.where(F.col("accepted"))
-    changes_dir = f"{work_dir}/changes"
+    table = KeyedTable(spark, f"{work_dir}/events", DEDUP_SCHEMA, ["uid", "device", "event", "time", "_alone"])
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{changes_dir}/batch={batch_id:012d}"
-        )
+        table.upsert(changed, batch_id)
 
     run_available(_dedup_aggregate(events), f"{work_dir}/checkpoint", on_batch, "update")
-    log = spark.read.schema(DEDUP_SCHEMA).parquet(changes_dir)
-    latest = log.groupBy("uid", "device", "event", "time", "_alone").agg(
-        F.max_by(F.struct("seq", "copies"), "_batch").alias("_last")
-    )
-    return latest.select("_last.seq", "uid", "device", "event", "time", "_last.copies")
+    return table.read().select("seq", "uid", "device", "event", "time", "copies")
 
 
 def province_count_trace_stream(
