@@ -137,3 +137,15 @@ def test_province_count_trace_stream_equals_batch_trace(spark, small, tmp_path):
         wave(i)
         out = app_events.province_count_trace_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
     assert_same(rows_of_spark(out), expected(small, "province_count_trace"), "province_count_trace stream")
+
+
+def test_redelivered_batch_after_restart_is_not_counted_twice(spark, small, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    wave = land(spark, small, dest, "word_lines", 2, files_per_wave=1)
+    wave(0)
+    wave(1)
+    words.word_count_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
+    # The first wave lands again, as a delivery that is repeated after a stop.
+    wave(0)
+    again = words.word_count_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
+    assert_same(rows_of_spark(again), expected(small, "word_count_stream"), "after redelivery")
