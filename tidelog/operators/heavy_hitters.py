@@ -21,14 +21,18 @@ from tidelog.session import ship_package
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
+    """The task's summary, plus one row with a null item holding the task's item count."""
     summary = pd.Series(dtype="int64")
+    seen = 0
     for pdf in batches:
+        seen += len(pdf)
         counts = pdf["item"].value_counts()
         summary = summary.add(counts, fill_value=0).astype("int64")
         if len(summary) > capacity:
             cut = summary.nlargest(capacity + 1).iloc[-1]
             summary = summary[summary > cut] - cut
     yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+    yield pd.DataFrame({"item": [None], "count": [seen]})
 
 
 def frequent_items(
@@ -46,11 +50,16 @@ def frequent_items(
         raise ValueError("capacity too small for the report share")
     ship_package(items.sparkSession)
     col = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    total = col.count()
+    summaries = col.mapInPandas(lambda it: _misra_gries(it, capacity), "item string, count bigint")
+    # One pass over the items: each task's summary and its item count come back
+    # together (at most capacity + 1 rows per task), and are merged per item.
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("lower")).persist()
+    total = merged.where(F.col("item").isNull()).first()
+    total = int(total["lower"]) if total and total["lower"] is not None else 0
     if total == 0:
+        merged.unpersist()
         return items.sparkSession.createDataFrame([], "item string, n_est bigint")
-    summaries = col.mapInPandas(lambda it: _misra_gries(it, capacity), "item string, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("lower"))
+    merged = merged.where(F.col("item").isNotNull())
     slack = total / (capacity + 1)
     candidates = merged.where(F.col("lower") + F.lit(slack) >= F.lit(report_share * total)).select("item")
     # At most 1 / (report_share - 1 / (capacity + 1)) rows, so the broadcast is bounded.
