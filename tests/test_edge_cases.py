@@ -20,7 +20,7 @@ from tidelog.operators.transforms import (
     union_lines,
     unwrap,
 )
-from tidelog.operators.windows import window_aggregate
+from tidelog.operators.windows import window_aggregate, window_apply
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
 
@@ -207,3 +207,21 @@ def test_project_map_round_trips_through_the_record(spark):
     back = {r.seq: (r.k, r.v) for r in out.select("seq", *[f"rec.{c}" for c in ("k", "v")]).collect()}
     assert back == {1: (2, 21), 2: (None, None), 3: (5, -4)}
     assert unwrap(out).columns == ["k", "v"]
+
+
+def test_window_apply_matches_the_built_in_maximum(spark):
+    rows = spark.createDataFrame(
+        [(i, T0 + dt.timedelta(milliseconds=700 * i), (i * 37) % 11 - 5) for i in range(40)],
+        "seq bigint, arrived_at timestamp, v int",
+    )
+
+    def labelled_max(pdf):
+        import pandas as pd
+
+        return pd.DataFrame({"window_start": [pdf["window_start"].iloc[0]], "max_v": [int(pdf["v"].max())]})
+
+    got = {(r.window_start, r.max_v) for r in window_apply(rows, "arrived_at", "5 seconds", [], labelled_max,
+                                                            "window_start timestamp, max_v int").collect()}
+    want = {(r.window_start, r.m) for r in
+            window_aggregate(rows, "arrived_at", "5 seconds", [], [F.max("v").alias("m")]).collect()}
+    assert got == want

@@ -48,6 +48,31 @@ def window_reduce(
     return window_aggregate(df, time_col, size, keys, [reducer(F.col(value)).alias(out)])
 
 
+def window_apply(
+    df: DataFrame,
+    time_col: str,
+    size: str,
+    keys: list[str],
+    fn: Callable,
+    schema: str,
+) -> DataFrame:
+    """Hand all rows of each (window, keys) group to ``fn`` as one pandas DataFrame.
+
+    ``fn(pdf)`` returns a pandas DataFrame matching ``schema``; the group's rows carry
+    ``window_start`` and ``window_end``. This is the general form for window logic that
+    no aggregate expresses; a group's rows meet in one task, so prefer
+    :func:`window_aggregate` whenever an aggregate will do.
+    """
+    from tidelog.session import ship_package
+
+    ship_package(df.sparkSession)
+    w = F.window(time_col, size)
+    rows = df.withColumn("_w", w).withColumn("window_start", F.col("_w.start")).withColumn(
+        "window_end", F.col("_w.end")
+    ).drop("_w")
+    return rows.groupBy("window_start", *keys).applyInPandas(fn, schema)
+
+
 def window_start_ms(ms: Column | str, size_ms: int) -> Column:
     """Start of the epoch-aligned window holding ``ms`` (floor, also for negatives)."""
     ms = F.col(ms) if isinstance(ms, str) else ms
