@@ -14,6 +14,7 @@ from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
 from tidelog.operators.launches import count_by, keep_event_type, keep_non_empty, province_field
 from tidelog.operators.transforms import (
     co_map_scalar,
+    keyed_reduce,
     project_map,
     tokenize_normalized,
     tokenize_raw,
@@ -225,3 +226,13 @@ def test_window_apply_matches_the_built_in_maximum(spark):
     want = {(r.window_start, r.m) for r in
             window_aggregate(rows, "arrived_at", "5 seconds", [], [F.max("v").alias("m")]).collect()}
     assert got == want
+
+
+def test_keyed_reduce_counts_raw_tokens_and_exclusion(spark):
+    from tidelog.operators.launches import drop_value
+
+    tokens = tokenize_raw(lines_df(spark, ["pk,pk,flink", "pk,pk,spark"])).withColumn("one", F.lit(1))
+    counts = {r.token: r.one for r in keyed_reduce(tokens, ["token"], "one").collect()}
+    assert counts == {"pk": 4, "flink": 1, "spark": 1}
+    kept = sorted(r.token for r in drop_value(tokens, "token", "pk").collect())
+    assert kept == ["flink", "spark"]

@@ -71,3 +71,10 @@ def co_map_scalar(texts: DataFrame, numbers: DataFrame, text: str = "line", numb
 def union_lines(a: DataFrame, b: DataFrame, column: str = "line") -> DataFrame:
     """Two line inputs merged, duplicates kept."""
     return a.select(F.col(column).alias("line")).unionByName(b.select(F.col(column).alias("line")))
+
+
+def keyed_reduce(df: DataFrame, keys: list[str], value: str, reducer=F.sum, out: str | None = None) -> DataFrame:
+    """Fold ``value`` per key with an associative reducer given as an aggregate
+    (``F.sum``, ``F.max``, ...): the final value a rolling keyed reduce reaches. Combined
+    map-side, so a hot key is reduced inside each task before the shuffle."""
+    return df.groupBy(*keys).agg(reducer(F.col(value)).alias(out or value))
