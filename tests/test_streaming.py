@@ -149,3 +149,12 @@ def test_redelivered_batch_after_restart_is_not_counted_twice(spark, small, tmp_
     wave(0)
     again = words.word_count_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
     assert_same(rows_of_spark(again), expected(small, "word_count_stream"), "after redelivery")
+
+
+def test_traffic_running_trace_stream_equals_batch_trace(spark, small, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    wave = land(spark, small, dest, "access_log", 2, files_per_wave=1)
+    for i in range(2):
+        wave(i)
+        out = traffic.traffic_running_trace_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
+    assert_same(rows_of_spark(out), expected(small, "traffic_running_trace"), "traffic_running_trace stream")

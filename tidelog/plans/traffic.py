@@ -21,6 +21,8 @@ from tidelog.sinks.table import UpsertTable
 from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_native_aggregate
+from tidelog.streaming.runner import run_available
+from tidelog.streaming.traces import running_trace
 
 ACCESS_LOG, SITE_TOTALS, KV_STORE = "access_log", "site_totals", "kv_store"
 
@@ -203,3 +205,26 @@ def co_map_record(spark: SparkSession, folder: str, tag: str = "src2") -> DataFr
     plain = rows.select(render_record().alias("value"))
     tagged = rows.select(tagged_render(F.lit(tag), render_record()).alias("value"))
     return plain.unionByName(tagged)
+
+
+def traffic_running_trace_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming form of :func:`traffic_running_trace`: every accepted line with its
+    website's running total and first date, emitted as lines arrive (checkpointed)."""
+    work_dir = work_dir or new_work_dir(spark, "traffic_running_trace")
+    raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG, max_files_per_trigger), horizon)
+    rows = parse_traffic(raw).tagged.where(F.col("accepted")).select(
+        "seq", "arrived_at", "website", "date", F.col("consume").cast("bigint").alias("consume")
+    )
+    trace = running_trace(
+        rows, ["website"], ["arrived_at", "seq"], ["seq", "website", "date"], value="consume", out="consume",
+        first="date",
+    )
+    run_available(trace, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
+                  sink_path=f"{work_dir}/trace")
+    return spark.read.schema(trace.schema).parquet(f"{work_dir}/trace")

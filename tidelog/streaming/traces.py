@@ -17,19 +17,29 @@ from pyspark.sql import types as T
 
 from tidelog.session import ship_package
 
-STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
+STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType()), T.StructField("first", T.LongType())])
 
 
-def running_total_state(order: list[str], value: str | None, out: str, columns: list[str]):
-    """A state function adding each record's ``value`` (1 when None) to its key's total."""
+def running_total_state(
+    order: list[str], value: str | None, out: str, columns: list[str], first: str | None = None
+):
+    """A state function adding each record's ``value`` (1 when None) to its key's total.
+
+    With ``first``, the key's first value of that (integer) column in arrival order is
+    kept too and replaces the column in every emitted record.
+    """
 
     def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        prior = state.get[0] if state.exists else 0
+        prior, first_value = state.get if state.exists else (0, None)
         steps = pdf[value].fillna(0).astype("int64") if value else pd.Series(1, index=pdf.index, dtype="int64")
         totals = steps.cumsum() + prior
-        state.update((int(totals.iloc[-1]) if len(totals) else prior,))
+        if first and first_value is None and len(pdf):
+            first_value = int(pdf[first].iloc[0])
+        state.update((int(totals.iloc[-1]) if len(totals) else prior, first_value))
         result = pdf[columns].copy()
+        if first:
+            result[first] = first_value
         result[out] = totals.values
         yield result
 
@@ -43,11 +53,13 @@ def running_trace(
     columns: list[str],
     value: str | None = None,
     out: str = "n",
+    first: str | None = None,
 ) -> DataFrame:
-    """A stream of ``columns`` plus ``out``, the running total of ``value`` per key."""
+    """A stream of ``columns`` plus ``out``, the running total of ``value`` per key;
+    ``first`` names a column (among ``columns``) to replace by the key's first value."""
     ship_package(stream.sparkSession)
     fields = {f.name: f for f in stream.schema.fields}
     out_schema = T.StructType([fields[c] for c in columns] + [T.StructField(out, T.LongType())])
     return stream.groupBy(*keys).applyInPandasWithState(
-        running_total_state(order, value, out, columns), out_schema, STATE_SCHEMA, "append", "NoTimeout"
+        running_total_state(order, value, out, columns, first), out_schema, STATE_SCHEMA, "append", "NoTimeout"
     )
