@@ -236,3 +236,32 @@ def test_keyed_reduce_counts_raw_tokens_and_exclusion(spark):
     assert counts == {"pk": 4, "flink": 1, "spark": 1}
     kept = sorted(r.token for r in drop_value(tokens, "token", "pk").collect())
     assert kept == ["flink", "spark"]
+
+
+ZONE_DEPENDENT = ["daily_active_users", "new_user_share_by_os_daily", "launches_by_channel_version",
+                  "hourly_launches_by_province", "traffic_by_site_hour", "event_window_report"]
+
+
+@pytest.mark.parametrize("name", ZONE_DEPENDENT)
+def test_utc_days_hours_and_text_do_not_depend_on_the_session_zone(spark, name):
+    from compare import assert_same, rows_of_duck, rows_of_spark
+    from conftest import data_dir, duck_for
+    from tidelog.jobs import JOBS
+    from tidelog.plans import sql
+
+    folder = data_dir("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = JOBS[name](spark, folder)
+        got = rows_of_spark(df.select([F.col(c).cast("long").alias(c) if t == "timestamp" else F.col(c)
+                                       for c, t in df.dtypes]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    ref = duck_for(folder).sql(sql.load(name))
+    cols = [c for c in ref.columns]
+    ref_sql = "SELECT " + ", ".join(
+        f"CAST(epoch(\"{c}\") AS BIGINT) AS \"{c}\"" if str(t).startswith("TIMESTAMP") else f"\"{c}\""
+        for c, t in zip(cols, ref.types)
+    ) + f" FROM ({sql.load(name)})"
+    assert_same(got, rows_of_duck(duck_for(folder), ref_sql), name)

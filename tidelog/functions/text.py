@@ -60,3 +60,48 @@ def tuple_text(*cols: Column | str) -> Column:
 def null_text(c: Column | str) -> Column:
     """Decimal or plain text of a value, with null written as ``null``."""
     return F.coalesce(_col(c).cast("string"), F.lit("null"))
+
+
+MS_PER_DAY = 86_400_000
+MS_PER_HOUR = 3_600_000
+
+
+def utc_date(ms: Column | str) -> Column:
+    """The UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(ms: Column | str) -> Column:
+    """The start of the UTC hour holding epoch milliseconds, as a timestamp."""
+    ms = _col(ms)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
+
+
+def utc_text(ms: Column | str) -> Column:
+    """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
+    ms = _col(ms)
+    of_day = F.pmod(ms, F.lit(MS_PER_DAY))
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ms), "yyyy-MM-dd"), F.lit(" "),
+        two(F.floor(of_day / 3_600_000)), F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(3_600_000)) / 60_000)), F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(60_000)) / 1000)),
+    )
+
+
+def utc_minute_ms(stamp: Column | str) -> Column:
+    """Epoch milliseconds of a ``yyyyMMddHHmm`` number read in UTC, or null when it is
+    not a valid minute (wrong length, no such date, hour over 23, minute over 59)."""
+    text = _col(stamp).cast("string")
+    ok = text.rlike(r"^[0-9]{12}\z")
+    day = F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd")
+    hour = F.substring(text, 9, 2).try_cast("int")
+    minute = F.substring(text, 11, 2).try_cast("int")
+    valid = ok & day.isNotNull() & (hour <= 23) & (minute <= 59)
+    return F.when(
+        valid,
+        F.unix_date(day).cast("bigint") * F.lit(MS_PER_DAY) + hour * F.lit(MS_PER_HOUR) + minute * F.lit(60_000),
+    )

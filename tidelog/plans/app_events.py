@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.text import null_text
+from tidelog.functions.text import null_text, utc_date, utc_hour_start
 from tidelog.operators.enrich import (
     BROADCAST_MAX_ROWS,
     TableResolver,
@@ -295,7 +295,7 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users and events per UTC day of event time."""
     ev = accepted_events(spark, folder, ["seq", "uid", "time"])
     ev = ev.where(F.col("uid").isNotNull() & F.col("time").isNotNull())
-    day = F.to_date(F.timestamp_millis("time"))
+    day = utc_date("time")
     return ev.groupBy(day.alias("day")).agg(
         F.count_distinct("uid").alias("users"), F.count(F.lit(1)).alias("events")
     )
@@ -305,7 +305,7 @@ def hourly_launches_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Launch counts per event-time hour, province and nu."""
     ev = accepted_events(spark, folder, ["seq", "event", "ip", "province", "nu", "time"])
     kept = _kept_launches(ev, read_table(spark, folder, IP_GEO, spread=False)).where(F.col("time").isNotNull())
-    hour = F.date_trunc("hour", F.timestamp_millis("time"))
+    hour = utc_hour_start("time")
     return count_by(kept.withColumn("hour_start", hour), ["hour_start", "province", "nu"])
 
 
@@ -326,7 +326,7 @@ def new_user_share_by_os_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and OS: launches, launches by new users and their share."""
     ev = accepted_events(spark, folder, ["seq", "event", "os", "nu", "time"])
     launches = keep_event_type(ev).where(F.col("time").isNotNull())
-    day = F.to_date(F.timestamp_millis("time"))
+    day = utc_date("time")
     out = launches.groupBy(day.alias("day"), "os").agg(
         F.count(F.lit(1)).alias("launches"),
         F.count(F.when(F.col("nu") == 1, F.lit(1))).alias("new_launches"),
@@ -389,7 +389,7 @@ def launches_by_channel_version(spark: SparkSession, folder: str) -> DataFrame:
     """
     ev = accepted_events(spark, folder, ["seq", "event", "channel", "version", "nu", "time"])
     launches = keep_event_type(ev).where(F.col("time").isNotNull())
-    day = F.to_date(F.timestamp_millis("time"))
+    day = utc_date("time")
     out = launches.groupBy(day.alias("day"), "channel", "version").agg(
         F.count(F.lit(1)).alias("launches"),
         F.count(F.when(F.col("nu") == 1, F.lit(1))).alias("new_launches"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.text import utc_text
 from tidelog.operators.ingest import distinct_lines, parse_timed, read_ingested, write_ingested
 from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
 from tidelog.operators.running import cut_points
@@ -92,11 +93,11 @@ def event_window_sums_batch(spark: SparkSession, folder: str, delay_ms: int) ->
 
 def event_window_report(spark: SparkSession, folder: str, delay_ms: int = 0) -> DataFrame:
     """Each window's sum per key with its bounds formatted as text (UTC)."""
-    sums = event_window_sums_batch(spark, folder, delay_ms)
-    fmt = "yyyy-MM-dd HH:mm:ss"
+    flagged = _with_lateness(spark, folder, delay_ms).where(~F.col("is_late"))
+    sums = flagged.groupBy("window_start_ms", "k").agg(F.sum(F.col("v").cast("bigint")).alias("v_sum"))
     return sums.select(
-        F.date_format("window_start", fmt).alias("start"),
-        F.date_format("window_end", fmt).alias("end"),
+        utc_text("window_start_ms").alias("start"),
+        utc_text(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("end"),
         "k",
         "v_sum",
     )

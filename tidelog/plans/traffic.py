@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.functions.text import utc_hour_start, utc_minute_ms
 from tidelog.operators.ingest import distinct_lines, parse_traffic, read_ingested, write_ingested
 from tidelog.operators.partition import partition_by_key, partition_by_rule
 from tidelog.operators.running import cut_points, running_aggregate
@@ -165,10 +166,8 @@ def partition_custom(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_by_site_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly lines and consume per website, from the minute stamp of each line."""
     rows = accepted_traffic(spark, folder, ["seq", "date", "website", "consume"])
-    text = F.col("date").cast("string")
-    minute = F.when(text.rlike(r"^[0-9]{12}\z"), F.try_to_timestamp(text, F.lit("yyyyMMddHHmm")))
-    rows = rows.withColumn("minute", minute).where(F.col("minute").isNotNull())
-    return rows.groupBy(F.date_trunc("hour", "minute").alias("hour_start"), "website").agg(
+    rows = rows.withColumn("minute_ms", utc_minute_ms("date")).where(F.col("minute_ms").isNotNull())
+    return rows.groupBy(utc_hour_start("minute_ms").alias("hour_start"), "website").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("consume").cast("bigint")).alias("consume")
     )
 
