@@ -1,0 +1,48 @@
+"""Connected components of a distributed edge list by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelog.llm.tables import saved
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every node that occurs in ``edges``.
+
+    ``edges`` has the columns ``a`` and ``b``; direction, repeats, loops and nulls don't
+    matter. Returns one row ``(node, root)`` per node with an edge to another one; ``root``
+    is the smallest node of its component. No edges give no rows.
+
+    Each round points every node at its smallest neighbour and merges the two, so every
+    edge loses its larger end and the edge list shrinks quickly. Only edges are shuffled,
+    and minima are combined before the shuffle, so a node with very many edges is no
+    burden for one task.
+    """
+    pairs = edges.where("a <> b").select("a", "b")
+    left = saved(pairs.union(pairs.select("b", "a")).distinct())
+    levels = []
+    while not left.isEmpty():
+        parents = saved(
+            left.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
+        )
+        levels.append(parents)
+        left = saved(
+            left.join(parents.toDF("a", "root_a"), "a")
+            .join(parents.toDF("b", "root_b"), "b")
+            .where("root_a <> root_b")
+            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+            .distinct()
+        )
+    if not levels:
+        return left.toDF("node", "root")
+    found = levels.pop()
+    while levels:
+        found = (
+            levels.pop()
+            .withColumnRenamed("root", "parent")
+            .join(found.toDF("parent", "root"), "parent", "left")
+            .select("node", F.coalesce("root", "parent").alias("root"))
+        )
+    return found
