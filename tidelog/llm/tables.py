@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.session import checkpoint_root, ship_package
 
@@ -22,7 +23,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function, schema) -> DataFrame:
     """``mapInArrow`` with this package made importable on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def small(df: DataFrame, rows: int = 50_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is.
+
+    Give it a saved table of few narrow columns: it is counted first.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
