@@ -23,9 +23,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Rows in one Arrow batch, where the session has Spark's default: whole texts are large rows.
+BATCH_ROWS = 500
+
+
 def map_batches(df: DataFrame, function, schema) -> DataFrame:
-    """``mapInArrow`` with this package made importable on the executors."""
+    """``mapInArrow`` for tables of texts, with this package made importable on the executors."""
     ship_package(df.sparkSession)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if df.sparkSession.conf.get(setting) == "10000":
+        df.sparkSession.conf.set(setting, str(BATCH_ROWS))
     return df.mapInArrow(function, schema)
 
 
