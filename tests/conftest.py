@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB over the same tables."""
+"""Shared fixtures: one local Spark session, and the folders of the test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
+from sample_tables import data_dir
 from tidelog.session import build_session
 
-RAW_TABLES = [
-    "app_log", "ip_geo", "access_log", "timed_log", "pair_lines", "word_lines",
-    "long_pairs", "student", "site_totals", "kv_store",
-]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session(
@@ -47,13 +36,3 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return data_dir("odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -7,8 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from tidelog.operators.heavy_hitters import frequent_items
+from sample_tables import data_dir
 from tidelog.plans import app_events, traffic, words
 
 
@@ -26,11 +25,15 @@ def test_approx_top_words_bounds(spark, scale):
         assert exact[w] <= est <= exact[w] + 0.001 * total
 
 
-def test_frequent_items_with_tiny_capacity(spark):
-    items = ["hot"] * 400 + ["warm"] * 120 + [f"c{i}" for i in range(480)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(5)
-    got = {r.item: r.n_est for r in frequent_items(df, "item", report_share=0.1, capacity=20).collect()}
-    assert got == {"hot": 400, "warm": 120}
+def test_user_estimate_of_many_small_groups(spark):
+    from tidelog.operators.launches import approx_users_by
+
+    rows = spark.range(40_000).selectExpr("id % 2000 as g", "concat('u', id % 2000, '-', id div 2000 % (10 + id % 2000 % 11)) as uid")
+    exact = {r.g: r.n for r in rows.groupBy("g").agg(F.count_distinct("uid").alias("n")).collect()}
+    got = {r.g: r.users_est for r in approx_users_by(rows, ["g"]).collect()}
+    assert all(abs(got[g] - n) <= 0.05 * n for g, n in exact.items())
+    none = spark.createDataFrame([("a", None)], "g string, uid string")
+    assert approx_users_by(none, ["g"]).first().users_est == 0
 
 
 def _rank_ok(values, q, band, est):

@@ -183,12 +183,12 @@ def test_processing_time_windows(spark):
 
 def test_block_average(spark):
     rows = spark.createDataFrame(
-        [(i, k, v) for i, (k, v) in enumerate([(1, 3), (1, 7), (2, 4), (1, 5), (2, 2), (2, 5), (1, 10), (1, 20)])],
+        [(i, k, v) for i, (k, v) in enumerate([(1, 2), (2, 9), (1, 4), (1, 9), (2, 0), (1, 11), (2, 1), (1, 13)])],
         "seq bigint, k bigint, v bigint",
     )
     out = {(r.k, r.block): r.avg for r in block_averages(rows).collect()}
-    assert out == {(1, 1): 5.0, (2, 1): pytest.approx(3.6666666666666665)}
-    more = rows.unionByName(spark.createDataFrame([(8, 1, 30)], "seq bigint, k bigint, v bigint"))
+    assert out == {(1, 1): 5.0, (2, 1): pytest.approx(10 / 3)}
+    more = rows.unionByName(spark.createDataFrame([(8, 1, 36)], "seq bigint, k bigint, v bigint"))
     assert {(r.k, r.block): r.avg for r in block_averages(more).collect()}[(1, 2)] == 20.0
 
 
@@ -231,11 +231,11 @@ def test_window_apply_matches_the_built_in_maximum(spark):
 def test_keyed_reduce_counts_raw_tokens_and_exclusion(spark):
     from tidelog.operators.launches import drop_value
 
-    tokens = tokenize_raw(lines_df(spark, ["pk,pk,flink", "pk,pk,spark"])).withColumn("one", F.lit(1))
+    tokens = tokenize_raw(lines_df(spark, ["oak,oak,fern", "oak,oak,moss"])).withColumn("one", F.lit(1))
     counts = {r.token: r.one for r in keyed_reduce(tokens, ["token"], "one").collect()}
-    assert counts == {"pk": 4, "flink": 1, "spark": 1}
-    kept = sorted(r.token for r in drop_value(tokens, "token", "pk").collect())
-    assert kept == ["flink", "spark"]
+    assert counts == {"oak": 4, "fern": 1, "moss": 1}
+    kept = sorted(r.token for r in drop_value(tokens, "token", "oak").collect())
+    assert kept == ["fern", "moss"]
 
 
 ZONE_DEPENDENT = ["daily_active_users", "new_user_share_by_os_daily", "launches_by_channel_version",
@@ -245,7 +245,7 @@ ZONE_DEPENDENT = ["daily_active_users", "new_user_share_by_os_daily", "launches_
 @pytest.mark.parametrize("name", ZONE_DEPENDENT)
 def test_utc_days_hours_and_text_do_not_depend_on_the_session_zone(spark, name):
     from compare import assert_same, rows_of_duck, rows_of_spark
-    from conftest import data_dir, duck_for
+    from sample_tables import data_dir, duck_for
     from tidelog.jobs import JOBS
     from tidelog.plans import sql
 
@@ -265,3 +265,63 @@ def test_utc_days_hours_and_text_do_not_depend_on_the_session_zone(spark, name):
         for c, t in zip(cols, ref.types)
     ) + f" FROM ({sql.load(name)})"
     assert_same(got, rows_of_duck(duck_for(folder), ref_sql), name)
+
+
+# Event lines made up for the test, each with what the parser must make of it.
+def test_json_lines_must_be_one_object_and_fields_keep_their_types(spark):
+    from tidelog.operators.ingest import parse_app_events
+
+    rejected = ["{'event':'startup'}", '{"event":"a"}{"event":"b"}', '{"event":"a"},{"event":"b"}', '{"event":"a"} junk }',
+                '{"nu":NaN}', "[]", '[{"event":"a"}]', "5", "", '{"event":"a"']
+    accepted = ['{"uid":{"x":1},"event":"{a} b"}', '{"time":"123","uid":5}', '{"time":123,"nu":"1"}', '{"product":"{\\"name\\":\\"n\\"}"}',
+                '{"event":"a","event":"b","product":{"name":"n"}}', ' {"uid":"[x]","os":[1]} ']
+    rows = parse_app_events(lines_df(spark, rejected + accepted)).tagged.orderBy("seq").collect()
+    assert [r.accepted for r in rows] == [False] * len(rejected) + [True] * len(accepted)
+    got = rows[len(rejected):]
+    assert (got[0].uid, got[0].event) == (None, "{a} b")
+    assert (got[1].time, got[1].uid) == (None, "5")
+    assert (got[2].time, got[2].nu) == (123, 1)
+    assert got[3].product is None
+    assert (got[4].event, got[4].product.name) == ("b", "n")
+    assert (got[5].uid, got[5].os) == ("[x]", None)
+
+
+def test_times_beyond_any_timestamp_are_null(spark):
+    from tidelog.functions.text import utc_date, utc_hour_start
+    from tidelog.operators.ingest import parse_timed
+
+    row = parse_timed(lines_df(spark, ["9223372036854775807,a,1"])).accepted.first()
+    assert (row.ms, row.event_time, row.v) == (2**63 - 1, None, 1)
+    day = spark.range(1).select(utc_date(F.lit(2**62)).alias("d"), utc_hour_start(F.lit(2**62)).alias("h")).first()
+    assert (day.d, day.h) == (None, None)
+
+
+def test_carriage_returns_stay_inside_lines(spark, tmp_path):
+    from tidelog.sinks.text import read_lines, write_lines
+
+    lines = ["a\rb", "c\r", ""]
+    write_lines(spark.createDataFrame([(x,) for x in lines], "line string"), str(tmp_path / "out"))
+    assert sorted(r.line for r in read_lines(spark, str(tmp_path / "out")).collect()) == sorted(lines)
+
+
+def test_buckets_stay_even_with_outliers(spark):
+    from tidelog.operators.running import bucket_of, cut_points
+
+    rows = spark.range(10_000).selectExpr("case when id % 50 = 0 then 0 else 1750000000000 + id end as ms")
+    splits = cut_points(rows, "ms", 40)
+    sizes = [r["count"] for r in rows.groupBy(bucket_of(F.col("ms"), splits).alias("b")).count().collect()]
+    assert len(sizes) >= 38 and max(sizes) <= 4 * 10_000 / 40
+
+
+def test_hung_lookups_cost_other_keys_nothing():
+    import time
+
+    from tidelog.operators.enrich import _resolve_batch
+
+    def resolve(key):
+        if key.startswith("hung"):
+            time.sleep(3)
+        return key.upper()
+
+    keys = ["hung1", "hung2", "a", "b", "c", "d"]
+    assert _resolve_batch(keys, resolve, 2, 0.2, True) == [(None, False)] * 2 + [(k.upper(), True) for k in "abcd"]

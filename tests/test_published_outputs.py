@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import rows_of_duck, rows_of_spark
-from conftest import data_dir, duck_for
+from sample_tables import data_dir, duck_for
 from tidelog.operators.ingest import read_ingested
 from tidelog.plans import app_events, traffic
 from tidelog.plans import sql

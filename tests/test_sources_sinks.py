@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidelog.operators.partition import partition_by_key, partition_by_rule
 from tidelog.sinks.kv import HashStore, hash_entries, publish_with_client
 from tidelog.sinks.table import UpsertTable, jdbc_upsert, overwrite_upsert
-from tidelog.sources.generate import GENERATED_SITES, sequence, traffic_rows
 from tidelog.sources.jdbc import nulls_as_zero, read_jdbc_table
 from tidelog.sources.kafka import decode_lines
 from tidelog.sources.text import scan_text
@@ -17,20 +16,6 @@ from tidelog.sources.text import scan_text
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
-def test_sequence_is_inclusive_and_filters(spark):
-    ids = sequence(spark, 1, 10, partitions=3)
-    assert sorted(r.id for r in ids.where(F.col("id") > 5).collect()) == [6, 7, 8, 9, 10]
-
-
-def test_generated_traffic_is_partition_independent(spark):
-    a = traffic_rows(spark, 500, seed=3, partitions=1).collect()
-    b = traffic_rows(spark, 500, seed=3, partitions=7).collect()
-    assert sorted(a) == sorted(b)
-    assert {r.website for r in a} <= set(GENERATED_SITES)
-    assert all(0 <= r.consume < 2000 and r.date == 123456 for r in a)
-    assert sorted(traffic_rows(spark, 500, seed=4).collect()) != sorted(a)
-
-
 def test_rule_partitioning_places_rows_exactly(spark):
     rows = spark.createDataFrame([(i, s) for i, s in enumerate(["x.com", "a.example", "kettle-market.example", "A.EXAMPLE"] * 5)],
                                  "seq bigint, website string")

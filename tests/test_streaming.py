@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_duck, rows_of_spark
-from conftest import data_dir, duck_for
+from sample_tables import data_dir, duck_for
 from tidelog.plans import app_events, pairs, timed, traffic, words
 from tidelog.plans import sql
 

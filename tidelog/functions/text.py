@@ -64,16 +64,23 @@ def null_text(c: Column | str) -> Column:
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+#: Epoch milliseconds from the year 1 to the end of the year 9999, the range of timestamps and dates.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def in_range_ms(ms: Column | str) -> Column:
+    """``ms``, or null if no timestamp can hold it."""
+    return F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
 
 
 def utc_date(ms: Column | str) -> Column:
-    """The UTC calendar date of epoch milliseconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar date of epoch milliseconds, whatever the session time zone; null out of range."""
+    return F.date_from_unix_date(F.floor(in_range_ms(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_hour_start(ms: Column | str) -> Column:
-    """The start of the UTC hour holding epoch milliseconds, as a timestamp."""
-    ms = _col(ms)
+    """The start of the UTC hour holding epoch milliseconds, as a timestamp; null out of range."""
+    ms = in_range_ms(ms)
     return F.timestamp_millis(ms - F.pmod(ms, F.lit(MS_PER_HOUR)))
 
 

@@ -7,9 +7,13 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import measures, pairs, quality, timed, traffic, words
+from tidelog.plans import measures, pairs, quality, timed, traffic, users, words
 
 JOBS = {
+    "client_peak_rate": users.client_peak_rate,
+    "new_user_retention": users.new_user_retention,
+    "purchase_funnel": users.purchase_funnel,
+    "quarantine_reasons": quality.quarantine_reasons,
     "json_event_ingest": app.json_event_ingest,
     "filter_event_type": app.filter_event_type,
     "filter_non_empty": app.filter_non_empty,

@@ -19,7 +19,7 @@ from tidelog.functions.schemas import (
     CORRUPT,
     PRODUCT_JSON,
 )
-from tidelog.functions.text import INT_PATTERN, int_or_null, split_fields
+from tidelog.functions.text import in_range_ms, INT_PATTERN, int_or_null, split_fields
 
 ON_ERROR = ("quarantine", "fail")
 
@@ -90,7 +90,9 @@ def parse_traffic(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
 
 
 def parse_timed(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
-    """``ms,k,v`` lines: epoch milliseconds, key kept exactly, 32-bit value."""
+    """``ms,k,v`` lines: epoch milliseconds, key kept exactly, 32-bit value.
+
+    ``event_time`` is null if ``ms`` is beyond what a timestamp holds."""
     f = split_fields("line")
     tagged = lines.select(
         "seq",
@@ -100,7 +102,7 @@ def parse_timed(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
         F.get(f, 1).alias("k"),
         int_or_null(F.get(f, 2), 32).alias("v"),
         F.size(f).alias("_n"),
-    ).withColumn("event_time", F.timestamp_millis("ms"))
+    ).withColumn("event_time", F.timestamp_millis(in_range_ms("ms")))
     ok = (F.col("_n") >= 3) & F.col("ms").isNotNull() & F.col("v").isNotNull()
     return _finish(tagged, ok, ["seq", "arrived_at", "ms", "event_time", "k", "v"], "timed", on_error)
 
@@ -122,17 +124,50 @@ def parse_measures(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
     return _finish(tagged, ok, ["seq", "arrived_at", "k", "v"], "measure", on_error)
 
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
+# An end of an object that is followed by something other than the rest of a surrounding one.
+_MORE_AFTER_OBJECT = r"\}[ \t\r\n]*(?:[^,\]} \t\r\n]|,[ \t\r\n]*[^\" \t\r\n])"
 
 
 def json_object_ok(parsed: Column, line: Column) -> Column:
     """True when the text parsed into ``parsed`` is one JSON object (white space around
-    it allowed): it parsed, the parser flagged nothing, and it ends with the object."""
+    it allowed): it parsed, the parser flagged nothing, and it ends with the object.
+
+    Spark's parser stops after the first object. Where more may follow, the line counts as
+    an object only if it is the single element of a JSON array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     return F.coalesce(
-        parsed.isNotNull() & parsed[CORRUPT].isNull() & line.rlike(r"\}[ \t\r\n]*\z"), F.lit(False)
+        parsed.isNotNull() & parsed[CORRUPT].isNull() & line.rlike(r"\}[ \t\r\n]*\z")
+        & F.when(line.rlike(_MORE_AFTER_OBJECT), alone).otherwise(True),
+        F.lit(False),
     )
 
 
+def _json_type(line: Column, field: str) -> Column:
+    """The JSON type of a field, such as ``STRING`` or ``BIGINT``."""
+    return F.schema_of_variant(F.from_json(line, f"`{field}` variant", JSON_OPTIONS)[field])
+
+
+def _text_field(field: str) -> Column:
+    """A string field's text. Objects and arrays, which come as their text too, give null.
+
+    Only a text that begins like one is parsed again for its type.
+    """
+    text = F.col(f"_j.{field}")
+    return F.when(~text.rlike(r"^[\[{]"), text).when(_json_type(F.col("line"), field) == "STRING", text)
+
+
+def _unquoted(field: str) -> Column:
+    """A field's text unless the value is a JSON string."""
+    text, quoted = F.col(f"_j.{field}"), F.col("line").rlike(f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*"')
+    return F.when(~quoted, text).when(_json_type(F.col("line"), field) != "STRING", text)
+
+
 def parse_object(text: Column, schema) -> Column:
     """A JSON object held in ``text`` as a struct, or null when it is not one."""
     p = F.from_json(text, schema, JSON_OPTIONS)
@@ -143,9 +178,9 @@ def parse_object(text: Column, schema) -> Column:
 def parse_app_events(lines: DataFrame, keep: list[str] | None = None) -> Ingested:
     """JSON app-event lines bound to the declared event schema.
 
-    Field names match case-sensitively; a missing field or JSON null gives null; ``nu``,
-    ``nu2`` and ``time`` accept a bare or quoted integer and give null for any other
-    value. ``keep`` names extra input columns (such as ``source``) to carry along.
+    Field names match case-sensitively; a missing field or JSON null gives null; ``nu``
+    and ``nu2`` accept a bare or quoted integer, ``time`` a bare one. A value of another type gives
+    null for its field only. ``keep`` names extra input columns (such as ``source``) to carry along.
     """
     keep = keep or []
     j = F.from_json("line", APP_EVENT_JSON, JSON_OPTIONS)
@@ -157,15 +192,15 @@ def parse_app_events(lines: DataFrame, keep: list[str] | None = None) -> Ingeste
         j.alias("_j"),
     )
     cols = (
-        [F.col(f"_j.{f}").alias(f) for f in APP_STRING_FIELDS]
+        [_text_field(f).alias(f) for f in APP_STRING_FIELDS]
         + [
             int_or_null(F.col("_j.nu"), 32).alias("nu"),
             int_or_null(F.col("_j.nu2"), 32).alias("nu2"),
-            F.col("_j.ip").alias("ip"),
-            int_or_null(F.col("_j.time"), 64).alias("time"),
+            _text_field("ip").alias("ip"),
+            int_or_null(_unquoted("time"), 64).alias("time"),
         ]
-        + [F.col(f"_j.{f}").alias(f) for f in APP_TAIL_STRING_FIELDS]
-        + [parse_object(F.col("_j.product"), PRODUCT_JSON).alias("product")]
+        + [_text_field(f).alias(f) for f in APP_TAIL_STRING_FIELDS]
+        + [parse_object(_unquoted("product"), PRODUCT_JSON).alias("product")]
     )
     ok = json_object_ok(F.col("_j"), F.col("line"))
     tagged = parsed.select("seq", "arrived_at", *keep, "line", *cols, ok.alias("accepted"))

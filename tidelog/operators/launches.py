@@ -43,16 +43,15 @@ def distinct_users_by(df: DataFrame, keys: list[str], user: str = "uid") -> Data
     )
 
 
-def approx_users_by(df: DataFrame, keys: list[str], user: str = "uid", rsd: float = 0.01) -> DataFrame:
-    """Launches and a HyperLogLog++ estimate of distinct users per group.
+def approx_users_by(df: DataFrame, keys: list[str], user: str = "uid", precision: int = 14) -> DataFrame:
+    """Launches and a HyperLogLog estimate of distinct users per group.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the estimate
-    within 5% with overwhelming probability, and the sketch is exact for a group with no
-    users. Sketches merge map-side, so a hot group never gathers its users in one task.
+    A sketch has ``2 ** precision`` registers; 14 keeps the standard error below 1%, and
+    small groups are counted as they are. Sketches merge map-side, so a hot group never gathers its users in one task.
     """
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("launches"),
-        F.approx_count_distinct(F.col(user), rsd).alias("users_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(user), precision)), F.lit(0)).alias("users_est"),
     )
 
 

@@ -15,8 +15,6 @@ spread over ``buckets`` tasks. The result is exact.
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,29 +47,21 @@ def cut_points(df: DataFrame, column: str, buckets: int | None = None) -> list[f
     return sorted(set(float(q) for q in qs if q is not None))
 
 
-def bucket_of(value: Column, splits: list[float], cells: int | None = None) -> Column:
-    """A bucket index for ``value`` that never decreases as ``value`` grows: about the
-    number of sorted ``splits`` at or below it (0 below the first, ``len(splits)`` at or
-    above the last).
+def bucket_of(value: Column, splits: list[float]) -> Column:
+    """The number of sorted ``splits`` at or below ``value`` (0 for null).
 
-    The range between the first and last split is cut into equal-width cells, and a
-    literal array maps each cell to the bucket of its start, so each row costs one
-    division and one array lookup inside generated code, whatever the bucket count.
-    Equal values always share a bucket, which is all a running aggregate needs.
+    The place is found by halving, so that buckets are as even as the cut points, however
+    far apart these lie.
     """
     if not splits:
         return F.lit(0)
-    lo, hi = splits[0], splits[-1]
-    top = len(splits)
-    if hi <= lo:
-        return F.when(value >= F.lit(lo), F.lit(top)).otherwise(F.lit(0))
-    cells = cells or min(1 << 16, 16 * (top + 1))
-    width = (hi - lo) / cells
-    lookup = [bisect.bisect_right(splits, lo + width * c) for c in range(cells)]
-    cell = F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(cells - 1)).cast("int")
-    inner = F.element_at(F.array(*[F.lit(b) for b in lookup]), cell + 1)
-    bucket = F.when(value < F.lit(lo), F.lit(0)).when(value >= F.lit(hi), F.lit(top)).otherwise(inner)
-    return F.coalesce(bucket, F.lit(0)).cast("int")
+    steps = [1 << i for i in reversed(range(len(splits).bit_length()))]
+    points = F.array(*map(F.lit, splits + [float("inf")] * (2 * steps[0] - 1 - len(splits))))
+    found = F.aggregate(
+        F.array(*map(F.lit, steps)), F.lit(0),
+        lambda at, step: F.when(value >= F.element_at(points, at + step), at + step).otherwise(at),
+    )
+    return F.coalesce(found, F.lit(0))
 
 
 def default_buckets(spark) -> int:

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from tidelog.functions.text import null_text, utc_date, utc_hour_start
 from tidelog.operators.enrich import (
     BROADCAST_MAX_ROWS,
-    TableResolver,
     fits_broadcast,
     join_dimension,
     lookup_enrich,
@@ -39,7 +38,7 @@ from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.snapshots import KeyedTable
 from tidelog.sources.tables import read_table, stream_table, table_path
-from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
+from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
 from tidelog.streaming.runner import run_available
 from tidelog.streaming.traces import running_trace
@@ -102,9 +101,9 @@ def lookup_enrich_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("seq", "ip", "province_before", "province")
 
 
-def ip_resolver(folder: str) -> TableResolver:
-    """The lookup service stand-in: answers from ``ip_geo``."""
-    return TableResolver(table_path(folder, IP_GEO), "ip", "province")
+def ip_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """What the lookup service answers for each IP; ``ip_geo`` stands in for it."""
+    return read_table(spark, folder, IP_GEO, spread=False).select(F.col("ip").alias("key"), F.col("province").alias("answer"))
 
 
 def lookup_enrich_async_job(
@@ -117,7 +116,7 @@ def lookup_enrich_async_job(
     """Every accepted event with the resolver's answer, always overwriting."""
     ev = accepted_events(spark, folder, ["seq", "ip", "province"])
     out = lookup_enrich_async(
-        ev, ip_resolver(folder), capacity=capacity, timeout_ms=timeout_ms, null_on_failure=null_on_failure
+        ev, ip_answers(spark, folder), capacity=capacity, timeout_ms=timeout_ms, null_on_failure=null_on_failure
     )
     return out.select("seq", "ip", "province")
 
@@ -133,7 +132,7 @@ def _publish_launch_counts(
     spark: SparkSession,
     folder: str,
     work_dir: str,
-    horizon: str,
+    horizon: str | None,
     max_files: int | None,
     keys: list[tuple[str, T.DataType]],
     hash_name: str,
@@ -171,7 +170,7 @@ def launches_by_new_user(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per new-user flag, published to hash ``launches_new_user``."""
@@ -186,7 +185,7 @@ def launches_by_os(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (os, nu), published to hash ``launches_os``."""
@@ -201,7 +200,7 @@ def launches_by_province(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (resolved province, nu), published to ``launches_province``.
@@ -226,7 +225,7 @@ def launches_by_province_async(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     capacity: int = 100,
     timeout_ms: int = 1000,
     null_on_failure: bool = False,
@@ -237,7 +236,7 @@ def launches_by_province_async(
     No empty-IP filter. Each micro-batch asks the resolver once per distinct IP of the
     batch (at most ``capacity`` lookups in flight per task, each within ``timeout_ms``).
     """
-    resolver = ip_resolver(folder)
+    resolver = ip_answers(spark, folder)
 
     def launches_of(ev: DataFrame) -> DataFrame:
         launches = keep_event_type(ev).select("seq", "ip", "province", "nu")
@@ -426,7 +425,7 @@ def app_event_dedup_stream(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming form of :func:`app_event_dedup`; the deduplicated events are a table.
@@ -452,7 +451,7 @@ def province_count_trace_stream(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming form of :func:`province_count_trace`: each kept launch with its

@@ -18,8 +18,9 @@ from tidelog.operators.running import cut_points
 from tidelog.operators.windows import sessions_by_key, window_aggregate
 from tidelog.session import new_work_dir
 from tidelog.sources.tables import read_table, stream_table
-from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
+from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.event_windows import ExactEventWindows
+from tidelog.streaming.keyed import run_native_aggregate
 from tidelog.streaming.runner import run_available
 
 TIMED_LOG = "timed_log"
@@ -60,7 +61,7 @@ def event_window_sum(
     folder: str,
     delay_ms: int = 2000,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per (5-second event-time window, key) sums of on-time rows, from the exact
@@ -75,7 +76,7 @@ def late_side_output(
     folder: str,
     delay_ms: int = 0,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The late rows (window already closed on arrival), from the exact checkpointed
@@ -119,25 +120,21 @@ def event_window_sum_native(
     work_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Spark's own watermark path: ``withWatermark`` and a windowed sum in append mode.
+    """Spark's own watermark path: ``withWatermark`` and a stateful windowed sum.
 
-    The watermark advances only between micro-batches and Spark drops a row only when
-    it is older than the watermark, so fewer rows count as late than by the exact
-    definition. Windows still open when the input ends are not emitted.
+    The watermark advances only between micro-batches and Spark drops a row only when its
+    window is older than the watermark, so fewer rows count as late than by the exact
+    definition. Copies of a line are dropped by ``seq`` first. Windows still open when the
+    input ends are reported with the sum they have.
     """
     work_dir = work_dir or new_work_dir(spark, "event_window_sum_native")
-    raw = stream_table(spark, folder, TIMED_LOG, max_files_per_trigger)
-    rows = parse_timed(raw).tagged.where(F.col("accepted")).select("seq", "event_time", "k", "v")
-    # One watermark per query: copies share their event time, so redelivered lines are
-    # dropped on the event-time watermark too.
-    rows = rows.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
+    raw = distinct_seq_stream(stream_table(spark, folder, TIMED_LOG, max_files_per_trigger))
+    rows = parse_timed(raw).tagged.where(F.col("accepted")).select("event_time", "k", "v")
     sums = window_aggregate(
-        rows, "event_time", "5 seconds", ["k"],
+        rows.withWatermark("event_time", delay), "event_time", "5 seconds", ["k"],
         [F.sum(F.col("v").cast("bigint")).alias("v_sum")],
     )
-    run_available(sums, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
-                  sink_path=f"{work_dir}/sums", idle_batches=True)
-    return spark.read.schema(sums.schema).parquet(f"{work_dir}/sums")
+    return run_native_aggregate(spark, sums, ["window_start", "k"], sums.schema, work_dir)
 
 
 def sliding_window_sum(spark: SparkSession, folder: str, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:

@@ -20,7 +20,7 @@ from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.table import UpsertTable
 from tidelog.sources.tables import read_table, stream_table
-from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
+from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_native_aggregate
 from tidelog.streaming.runner import run_available
 from tidelog.streaming.traces import running_trace
@@ -73,7 +73,7 @@ def run_traffic_totals(
     spark: SparkSession,
     folder: str,
     work_dir: str,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, HashStore, UpsertTable]:
     """One streaming aggregate of totals per website feeding both the hash store
@@ -210,7 +210,7 @@ def traffic_running_trace_stream(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming form of :func:`traffic_running_trace`: every accepted line with its

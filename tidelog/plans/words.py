@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.text import tuple_text
-from tidelog.operators.heavy_hitters import frequent_items
 from tidelog.operators.ingest import distinct_lines
 from tidelog.operators.launches import drop_value
 from tidelog.operators.running import cut_points, running_aggregate
@@ -21,10 +20,10 @@ from tidelog.operators.transforms import co_map_scalar as connect_scalar
 from tidelog.operators.transforms import tokenize_normalized as normalized_tokens
 from tidelog.operators.transforms import tokenize_raw as raw_tokens
 from tidelog.operators.transforms import union_lines
-from tidelog.session import new_work_dir
+from tidelog.session import materialize, new_work_dir
 from tidelog.sinks.text import read_lines, write_lines
 from tidelog.sources.tables import read_table, stream_table
-from tidelog.streaming.dedup import DEFAULT_REDELIVERY_HORIZON, distinct_seq_stream
+from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.keyed import run_native_aggregate
 from tidelog.streaming.runner import run_available
 from tidelog.streaming.traces import running_trace
@@ -60,7 +59,7 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_batch(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Counts of normalised words, also written as tuple text lines ``(word,n)``."""
     work_dir = work_dir or new_work_dir(spark, "word_count_batch")
-    counts = word_counts(spark, folder)
+    counts = materialize(word_counts(spark, folder))
     write_lines(counts.select(tuple_text("word", "n").alias("line")), f"{work_dir}/lines")
     return counts
 
@@ -92,7 +91,7 @@ def word_count_stream(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rolling count of non-empty normalised words over the lines read as a stream.
@@ -121,10 +120,17 @@ def word_count_trace(spark: SparkSession, folder: str, buckets: int | None = Non
     return out.select("seq", "pos", "word", "n")
 
 
-def approx_top_words(spark: SparkSession, folder: str, share: float = 0.01, capacity: int = 1000) -> DataFrame:
-    """Words holding at least ``share`` of all word occurrences, found in bounded memory."""
-    found = frequent_items(non_empty_words(spark, folder), "word", share, capacity)
-    return found.select(F.col("item").alias("word"), "n_est")
+def approx_top_words(spark: SparkSession, folder: str, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Words holding at least ``share`` of all word occurrences, found in bounded memory.
+
+    Spark's frequent-items sketch keeps ``tracked`` counters; a count is exact as long as
+    there are no more distinct words, and otherwise too high by a small part of the total at most.
+    """
+    most = int(1 / share)
+    top = non_empty_words(spark, folder).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = top.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(share) * F.col("total"))
+    return found.select(F.col("t.item").alias("word"), F.col("t.count").alias("n_est"))
 
 
 def co_map_scalar(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +155,7 @@ def word_count_trace_stream(
     spark: SparkSession,
     folder: str,
     work_dir: str | None = None,
-    horizon: str = DEFAULT_REDELIVERY_HORIZON,
+    horizon: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming form of :func:`word_count_trace`: every occurrence of a word with the

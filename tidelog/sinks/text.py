@@ -12,4 +12,4 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files back as ``line`` rows (terminators removed)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every text file in ``folder``, as ``value`` (terminator removed).
+    """Every line of every text file in ``folder``, as ``value``. A line ends at a line feed;
+    a carriage return is part of it.
 
     Files are split across tasks by size, so a folder of any size reads in parallel.
     """
-    return spark.read.text(folder)
+    return spark.read.text(folder, lineSep="\n")
 
 
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -19,4 +20,4 @@ def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     At most ``max_files_per_trigger`` new files per micro-batch; which files were read is
     recorded in the query's checkpoint, so a restart reads no file twice and skips none.
     """
-    return spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(folder)
+    return spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger)).text(folder, lineSep="\n")

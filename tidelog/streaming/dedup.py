@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How long after a line is first processed a redelivered copy of it is still recognised.
-# The dedup state of a ``seq`` is kept for this long, and no longer.
-DEFAULT_REDELIVERY_HORIZON = "6 hours"
 
+def distinct_seq_stream(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """One row per ``seq`` across micro-batches and restarts.
 
-def distinct_seq_stream(stream: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """One row per ``seq`` across micro-batches and restarts, with bounded state.
-
-    The watermark is on the micro-batch's processing time (fixed per batch, and the same
-    when a batch is replayed after a failure), not on ``arrived_at``: a first delivery is
-    never behind it, so no line is dropped however the input files are ordered, and a
-    ``seq`` is forgotten ``horizon`` after it was first processed.
+    Every ``seq`` is remembered for as long as the stream's checkpoint lives, so a copy is
+    dropped however late it comes. The state holds one number per line and grows with the
+    log; it is kept on disk by the RocksDB state store, about 30 bytes a line over all
+    state partitions. A caller who knows that copies come soon may give a ``horizon``, such
+    as ``"7 days"``: a ``seq`` is then forgotten that long after it was first processed, and
+    a later copy counts as a new line.
     """
+    if horizon is None:
+        return stream.dropDuplicates(["seq"])
+    # Processing time is fixed per micro-batch, so first deliveries are never behind it.
     stamped = stream.withColumn("_processed_at", F.current_timestamp())
-    deduped = stamped.withWatermark("_processed_at", horizon).dropDuplicatesWithinWatermark(["seq"])
-    return deduped.drop("_processed_at")
+    return stamped.withWatermark("_processed_at", horizon).dropDuplicatesWithinWatermark(["seq"]).drop("_processed_at")
