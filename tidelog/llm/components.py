@@ -15,18 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter. Returns one row ``(node, root)`` per node with an edge to another one; ``root``
     is the smallest node of its component. No edges give no rows.
 
-    Each round points every node at its smallest neighbour and merges the two, so every
-    edge loses its larger end and the edge list shrinks quickly. Only edges are shuffled,
-    and minima are combined before the shuffle, so a node with very many edges is no
-    burden for one task.
+    Each round puts the nodes in a new random order and merges every node into the first of
+    its neighbours, if that comes before it. Nodes that none was merged into are gone, so the
+    edges shrink by a constant share, whatever shape the components have. Only edges are shuffled, and minima are
+    combined before the shuffle, so a node with very many edges is no burden for one task.
     """
     pairs = edges.where("a <> b").select("a", "b")
     left = saved(pairs.union(pairs.select("b", "a")).distinct())
     levels = []
     while not left.isEmpty():
-        parents = saved(
-            left.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
-        )
+        turn = F.lit(len(levels))
+        a, b = (F.struct(F.xxhash64(c, turn).alias("place"), F.col(c).alias("node")) for c in "ab")
+        firsts = left.groupBy("a").agg(F.min(b).alias("first"))
+        parents = saved(firsts.select(F.col("a").alias("node"), F.least(a, "first")["node"].alias("root")))
         levels.append(parents)
         left = saved(
             left.join(parents.toDF("a", "root_a"), "a")
@@ -45,4 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(found.toDF("parent", "root"), "parent", "left")
             .select("node", F.coalesce("root", "parent").alias("root"))
         )
-    return found
+    found = saved(found)
+    smallest = found.groupBy("root").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "root").select("node", F.col("smallest").alias("root"))
