@@ -92,15 +92,13 @@ def test_jdbc_read_and_upsert_round_trip(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         (i, n, 0 if a is None else a) for i, n, a in [(1, "Ana", 20), (2, " Bö ", None), (2, "Cy", 30), (5, None, 41)] * 2
     )
-    # Spark stores strings as CLOB in this database, which it cannot compare, so the
-    # upsert is exercised with an integer key.
-    traffic = spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "site bigint, consume bigint")
-    traffic.write.jdbc(url, "traffic", mode="overwrite", properties=DERBY)
-    upd = spark.createDataFrame([(1, 10), (3, 7)], "site bigint, consume bigint")
+    traffic = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "site string, consume bigint")
+    traffic.write.option("createTableColumnTypes", "site VARCHAR(99)").jdbc(url, "traffic", properties=DERBY)
+    upd = spark.createDataFrame([("a", 10), ("a ", 7)], "site string, consume bigint")
     for _ in range(2):
-        jdbc_upsert(upd, url, "traffic", "site", "consume", DERBY)
+        jdbc_upsert(upd, url, "traffic", "site", "consume", DERBY, exactly="{} || '.'")
     after = sorted(tuple(r) for r in spark.read.jdbc(url, "traffic", properties=DERBY).collect())
-    assert after == [(1, 10), (1, 10), (2, 3), (3, 7)]
+    assert after == [("a", 10), ("a", 10), ("a ", 7), ("b", 3)]
 
 
 def test_kafka_shaped_records_decode(spark):
@@ -136,4 +134,4 @@ def test_keyed_log_compacts_and_keeps_replays_exact(spark, tmp_path):
     # A replayed last version reads the state before it and rewrites the same rows.
     table.upsert(spark.createDataFrame([("a", 6), ("k6", 6), (None, 6)], schema), 6)
     assert {r.k: r.v for r in table.read().collect()} == want
-    assert len(table._versions("log")) <= 3
+    assert len(table.log.committed()) <= 3

@@ -14,12 +14,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the input tables")
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", default=None, help="write the result as parquet here")
+    parser.add_argument("--out", default=None, help="write the result as parquet to this new folder")
     args = parser.parse_args(argv)
     spark = build_session(f"tidelog-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

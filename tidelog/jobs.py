@@ -7,7 +7,7 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import measures, pairs, quality, timed, traffic, users, words
+from tidelog.plans import audit, measures, pairs, quality, timed, traffic, users, words
 
 JOBS = {
     "client_peak_rate": users.client_peak_rate,
@@ -77,4 +77,8 @@ JOBS = {
     "launches_by_channel_version": app.launches_by_channel_version,
     "late_rows_by_window": timed.late_rows_by_window,
     "rejected_lines": quality.rejected_lines,
+    "measure_window_monitor": measures.measure_window_monitor,
+    "window_report_corrections": timed.window_report_corrections,
+    "smoothed_measure_trace": timed.smoothed_measure_trace,
+    "published_store_audit": audit.published_store_audit,
 }

@@ -214,14 +214,14 @@ def write_ingested(ing: Ingested, path: str) -> None:
     """Write accepted and quarantined rows in one pass, as ``status=`` partitions.
 
     Accepted rows keep their typed columns (not the raw text); quarantined rows keep
-    ``seq`` and the raw ``line``. Rewriting replaces the previous output.
+    ``seq`` and the raw ``line``. ``path`` must not exist yet.
     """
     out = ing.tagged.select(
         *ing.columns,
         F.when(~F.col("accepted"), F.col("line")).alias("line"),
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    out.write.partitionBy("status").parquet(path)
 
 
 def read_ingested(spark, path: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:

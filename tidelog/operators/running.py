@@ -15,10 +15,15 @@ spread over ``buckets`` tasks. The result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate, groupby
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidelog.session import materialize
+from tidelog.session import materialize, ship_package
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -136,3 +141,32 @@ def running_aggregate(
             F.greatest(F.col("_before"), inner) if agg == "max" else F.least(F.col("_before"), inner)
         )
     return joined.withColumn(out, total).drop("_v", "_b", "_before")
+
+
+def fold_in_order(
+    df: DataFrame, key: str, order: list[str], value: str, reducer: Callable[[float, float], float], out: str
+) -> DataFrame:
+    """Add ``out``: the values of a key up to this row, folded pairwise in ``order``.
+
+    ``reducer`` takes the result so far and the next value; a key's first result is its first
+    value. For reducers that depend on order, which can't be split: a key's rows pass through
+    one task, batch by batch, so memory is bounded but a hot key takes as long as it is. Use
+    :func:`running_aggregate` for sums, minima and maxima.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batches):
+        last = None  # the key and result that the previous batch ended with
+        for pdf in batches:
+            folded: list[float] = []
+            for k, rows in groupby(zip(pdf[key], pdf[value]), key=lambda row: row[0]):
+                values = (float(v) for _, v in rows)
+                if last and last[0] == k:
+                    folded += list(accumulate(values, reducer, initial=last[1]))[1:]
+                else:
+                    folded += accumulate(values, reducer)
+                last = (k, folded[-1])
+            yield pdf.assign(**{out: pd.Series(folded, index=pdf.index, dtype="float64")})
+
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())])
+    return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)

@@ -36,7 +36,7 @@ from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.windows import sessions_by_key
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
-from tidelog.sinks.snapshots import KeyedTable
+from tidelog.sinks.snapshots import KeyedTable, VersionFolders
 from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
@@ -151,13 +151,12 @@ def _publish_launch_counts(
     raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
     store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False))
     publisher = hash_publisher(store, lambda b: hash_entries(b, hash_name, field, F.col("n")))
+    rejected = VersionFolders(spark, f"{work_dir}/quarantine", raw.select("seq", "arrived_at", "line").schema)
 
     def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
         tagged = parse_app_events(batch).tagged.persist()
         if quarantine:
-            tagged.where(~F.col("accepted")).select("seq", "arrived_at", "line").write.mode("overwrite").parquet(
-                f"{work_dir}/quarantine/batch={batch_id:012d}"
-            )
+            rejected.write(tagged.where(~F.col("accepted")), batch_id)
         counts = count_by(launches_of(tagged.where(F.col("accepted"))), names).persist()
         counts.count()
         tagged.unpersist()

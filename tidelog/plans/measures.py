@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tidelog.operators.ingest import distinct_lines, parse_measures, read_ingested, write_ingested
 from tidelog.operators.windows import window_aggregate, window_reduce
 from tidelog.session import new_work_dir
-from tidelog.sources.tables import read_table
+from tidelog.sources.tables import read_table, stream_table
+from tidelog.streaming.dedup import distinct_seq_stream
+from tidelog.streaming.keyed import run_native_aggregate
 
 PAIR_LINES = "pair_lines"
 SIZE = "5 seconds"
@@ -60,3 +62,25 @@ def window_process_max(spark: SparkSession, folder: str, label: str = MAX_LABEL)
     rows = accepted_measures(spark, folder)
     out = window_aggregate(rows, "arrived_at", SIZE, [], [F.max("v").alias("max_v")])
     return out.withColumn("text", F.concat(F.lit(label), F.col("max_v").cast("string")))
+
+
+def measure_window_monitor(
+    spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Volume, total, peak and leading key of every 5-second processing-time window.
+
+    A checkpointed stream keeps the sums per window and key in ``result`` under ``work_dir``;
+    bare values have no key there. The leading key has the largest sum, the first by code point of equals.
+    """
+    work_dir = work_dir or new_work_dir(spark, "measure_window_monitor")
+    raw = distinct_seq_stream(stream_table(spark, folder, PAIR_LINES, max_files_per_trigger))
+    rows = parse_measures(raw).tagged.where(F.col("accepted")).select("arrived_at", "k", "v")
+    sums = window_aggregate(
+        rows, "arrived_at", SIZE, ["k"],
+        [F.count(F.lit(1)).alias("rows"), F.sum(F.col("v").cast("bigint")).alias("total"), F.max("v").alias("max_v")],
+    )
+    keyed = run_native_aggregate(spark, sums, ["window_start", "k"], sums.schema, work_dir)
+    lead = F.min(F.when(F.col("k").isNotNull(), F.struct((-F.col("total")).alias("below"), "k")))
+    return keyed.groupBy("window_start", "window_end").agg(
+        F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.max("max_v").alias("max_v"), lead.alias("lead")
+    ).select("window_start", "window_end", "rows", "total", "max_v", F.col("lead.k").alias("top_k"), (-F.col("lead.below")).alias("top_sum"))

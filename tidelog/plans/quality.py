@@ -88,5 +88,5 @@ def quarantine_reasons(spark: SparkSession, folder: str, work_dir: str | None =
     path = f"{work_dir or new_work_dir(spark, 'quarantine_reasons')}/lines"
     rejected = rejected_lines(spark, folder)
     reason = F.coalesce(*(F.when(F.col("source") == name, reject_reason(name)) for name in PARSERS))
-    rejected.withColumn("reason", reason).write.mode("overwrite").parquet(path)
+    rejected.withColumn("reason", reason).write.parquet(path)
     return spark.read.parquet(path).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("lines"))

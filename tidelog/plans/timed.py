@@ -8,14 +8,16 @@ comparison; it tolerates more late rows and depends on the cuts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import utc_text
 from tidelog.operators.ingest import distinct_lines, parse_timed, read_ingested, write_ingested
 from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
-from tidelog.operators.running import cut_points
-from tidelog.operators.windows import sessions_by_key, window_aggregate
+from tidelog.operators.running import cut_points, fold_in_order
+from tidelog.operators.windows import sessions_by_key, window_aggregate, window_start_ms
 from tidelog.session import new_work_dir
 from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import distinct_seq_stream
@@ -86,6 +88,45 @@ def late_side_output(
     return job.late_rows()
 
 
+def window_report_corrections(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Window sums as reported when each window closed, and as corrected by late rows.
+
+    One checkpointed stream keeps the sums of on-time rows (watermark delay 0) and writes late
+    rows to their own table. ``reported`` is null for a window that only late rows fell into.
+    """
+    job = ExactEventWindows(spark, work_dir or new_work_dir(spark, "window_report_corrections"), WINDOW_MS, 0)
+    job.run(distinct_seq_stream(stream_table(spark, folder, TIMED_LOG, max_files_per_trigger)))
+    none = F.lit(None).cast("long")
+    on_time = job.sums.read().select("window_start_ms", "k", F.col("v_sum").alias("reported"), none.alias("late"))
+    late = job.late_rows().select(
+        window_start_ms("ms", WINDOW_MS).alias("window_start_ms"), "k", none.alias("reported"), F.col("v").cast("long").alias("late")
+    )
+    return on_time.unionByName(late).groupBy("window_start_ms", "k").agg(
+        F.sum("reported").alias("reported"), F.count("late").alias("late_rows"), F.sum("late").alias("late_sum")
+    ).select(
+        F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
+        "k", "reported", "late_rows",
+        (F.coalesce("reported", F.lit(0)) + F.coalesce("late_sum", F.lit(0))).alias("corrected"),
+    )
+
+
+def halfway(result: float, value: float) -> float:
+    """The mean of the result so far and a new value."""
+    return (result + value) / 2
+
+
+def smoothed_measure_trace(spark: SparkSession, folder: str, reducer: Callable[[float, float], float] = halfway) -> DataFrame:
+    """Every key's values folded by a pairwise ``reducer`` in arrival order, after each row."""
+    rows = accepted_timed(spark, folder, ["seq", "arrived_at", "k", "v"])
+    return fold_in_order(rows, "k", ["arrived_at", "seq"], "v", reducer, "smoothed").select("seq", "k", "v", "smoothed")
+
+
 def event_window_sums_batch(spark: SparkSession, folder: str, delay_ms: int) -> DataFrame:
     """Batch form of :func:`event_window_sum`."""
     flagged = _with_lateness(spark, folder, delay_ms)

@@ -21,7 +21,7 @@ from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.table import UpsertTable
 from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import distinct_seq_stream
-from tidelog.streaming.keyed import hash_publisher, run_native_aggregate
+from tidelog.streaming.keyed import Publisher, hash_publisher, run_native_aggregate
 from tidelog.streaming.runner import run_available
 from tidelog.streaming.traces import running_trace
 
@@ -69,6 +69,20 @@ def _totals_aggregate(stream: DataFrame) -> DataFrame:
     )
 
 
+def publish_traffic_totals(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str,
+    publishers: list[Publisher] | None = None,
+    horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Totals per website from one checkpointed stream, which hands those that a micro-batch
+    changed to each of ``publishers``."""
+    raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG, max_files_per_trigger), horizon)
+    return run_native_aggregate(spark, _totals_aggregate(raw), ["website"], TOTALS_SCHEMA, work_dir, publishers)
+
+
 def run_traffic_totals(
     spark: SparkSession,
     folder: str,
@@ -78,7 +92,6 @@ def run_traffic_totals(
 ) -> tuple[DataFrame, HashStore, UpsertTable]:
     """One streaming aggregate of totals per website feeding both the hash store
     (hash ``traffic_total``) and the site table; returns the three outputs."""
-    raw = distinct_seq_stream(stream_table(spark, folder, ACCESS_LOG, max_files_per_trigger), horizon)
     store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False))
     sites = UpsertTable(
         spark, f"{work_dir}/site_totals", SITE_TABLE_SCHEMA, "domain", "consume",
@@ -89,15 +102,43 @@ def run_traffic_totals(
     def to_table(changed: DataFrame, batch_id: int) -> None:
         sites.upsert(changed.select(F.col("website").alias("domain"), "consume"), batch_id)
 
-    totals = run_native_aggregate(
-        spark, _totals_aggregate(raw), ["website"], TOTALS_SCHEMA, work_dir, [to_hash, to_table]
-    )
+    totals = publish_traffic_totals(spark, folder, work_dir, [to_hash, to_table], horizon, max_files_per_trigger)
     return totals, store, sites
 
 
 def traffic_running_sum(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Total consume per website with its first date, from the checkpointed stream."""
-    totals, _, _ = run_traffic_totals(spark, folder, work_dir or new_work_dir(spark, "traffic_totals"))
+    return publish_traffic_totals(spark, folder, work_dir or new_work_dir(spark, "traffic_totals"))
+
+
+def traffic_publish(
+    spark: SparkSession,
+    folder: str,
+    publishers: list[Publisher],
+    work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Sends every website's running total to outside stores and reports what changed in them.
+
+    ``publishers`` write to the caller's stores, for example those of ``jdbc_publisher`` and
+    ``client_publisher``. ``site_totals`` and ``kv_store`` hold what the database table and the
+    key-value store contained before the first run, so restarts don't alter the report:
+    ``db_change`` and ``kv_change`` are ``inserted``, ``updated`` or ``unchanged``.
+    """
+    work_dir = work_dir or new_work_dir(spark, "traffic_publish")
+    totals = publish_traffic_totals(spark, folder, work_dir, publishers, None, max_files_per_trigger)
+    totals = totals.select("website", F.col("consume").alias("total"))
+    rows = read_table(spark, folder, SITE_TOTALS, spread=False).select(F.col("domain").alias("website"), F.col("consume").cast("string").alias("held"))
+    fields = read_table(spark, folder, KV_STORE, spread=False).where("hash = 'traffic_total'")
+    for before, change in [(rows, "db_change"), (fields.select(F.col("field").alias("website"), F.col("value").alias("held")), "kv_change")]:
+        known = before.groupBy("website").agg(
+            F.min("held").alias("least"), F.max("held").alias("most"), F.count(F.when(F.col("held").isNull(), 1)).alias("nulls")
+        )
+        total = F.col("total").cast("string")
+        same = (F.col("nulls") == 0) & (F.col("least") == total) & (F.col("most") == total)
+        totals = totals.join(known, "website", "left").withColumn(
+            change, F.when(F.col("nulls").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+        ).drop("least", "most", "nulls")
     return totals
 
 
@@ -144,7 +185,7 @@ def partition_by_key_job(
     work_dir = work_dir or new_work_dir(spark, "partition_by_key")
     rows = accepted_traffic(spark, folder, ["seq", "website", "consume"])
     laid = partition_by_key(rows, ["website"], partitions)
-    laid.withColumn("part", F.spark_partition_id()).write.mode("overwrite").parquet(f"{work_dir}/rows")
+    laid.withColumn("part", F.spark_partition_id()).write.parquet(f"{work_dir}/rows")
     return spark.read.parquet(f"{work_dir}/rows")
 
 

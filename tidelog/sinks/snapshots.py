@@ -1,8 +1,10 @@
 """Tables kept as committed parquet snapshots, one per version.
 
 A streaming sink writes version ``batch_id`` from version ``batch_id - 1`` plus the
-batch's changes. Rewriting a version is idempotent, so a replayed micro-batch leaves the
-same result, and a reader only ever sees a fully written (committed) snapshot.
+batch's changes. Writing a version again is idempotent, so a replayed micro-batch leaves the
+same result, and a reader only ever sees a fully written (committed) snapshot. Nothing is
+overwritten, and only folders that the same object wrote are removed: what a stopped run
+leaves behind stays until its work folder is deleted by whoever owns it.
 """
 
 from __future__ import annotations
@@ -36,12 +38,47 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+class VersionFolders:
+    """Parquet folders under ``folder``, one or more for each version.
+
+    A version that is written again gets another folder, which counts from then on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
+        self._written: dict[int, list[str]] = {}
+
+    def _names(self) -> list[str]:
+        return sorted(n for n in list_dirs(self.spark, self.folder) if n.startswith("v="))
+
+    def committed(self) -> dict[int, str]:
+        """The newest complete folder of each version, in order of versions."""
+        paths = ((int(n[2:14]), f"{self.folder}/{n}") for n in self._names())
+        return {v: p for v, p in paths if path_exists(self.spark, f"{p}/_SUCCESS")}
+
+    def write(self, df: DataFrame, version: int) -> None:
+        stem = f"v={version:012d}"
+        path = f"{self.folder}/{stem}-{sum(n.startswith(stem) for n in self._names()):04d}"
+        df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(path)
+        self._written.setdefault(version, []).append(path)
+
+    def read(self, paths: list[str] | None = None) -> DataFrame:
+        """The rows of ``paths``, by default of all versions."""
+        paths = list(self.committed().values()) if paths is None else paths
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def remove_before(self, version: int) -> None:
+        """Removes older versions, as far as this object wrote them."""
+        for old in [v for v in self._written if v < version]:
+            for path in self._written.pop(old):
+                delete_path(self.spark, path)
+
+
 class SnapshotTable:
     """Versioned snapshots under ``folder``; ``base`` is the content before version 0.
 
-    Only the newest ``keep`` versions are kept: a replayed micro-batch needs the version
-    before its own, and older ones are removed after each commit, so the folder (and the
-    listing that finds the latest version) stays small however long the stream runs.
+    The newest ``keep`` versions are kept, since a replayed micro-batch needs the version
+    before its own.
     """
 
     def __init__(
@@ -52,34 +89,24 @@ class SnapshotTable:
         base: DataFrame | None = None,
         keep: int = 3,
     ):
-        self.spark, self.folder, self.schema, self.base = spark, folder.rstrip("/"), schema, base
-        self.keep = keep
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v={version:012d}"
+        self.spark, self.schema, self.base, self.keep = spark, schema, base, keep
+        self.folders = VersionFolders(spark, folder, schema)
 
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.folder):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return list(self.folders.committed())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest committed snapshot older than ``before`` (all, if None)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if vs:
-            return self.spark.read.schema(self.schema).parquet(self._path(vs[-1]))
-        if self.base is not None:
+        paths = [p for v, p in self.folders.committed().items() if before is None or v < before]
+        if not paths and self.base is not None:
             return self.base.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return self.spark.createDataFrame([], self.schema)
+        return self.folders.read(paths[-1:])
 
     def commit(self, df: DataFrame, version: int) -> None:
-        df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(self._path(version))
-        for old in [v for v in self.versions() if v < version][: -(self.keep - 1) or None]:
-            delete_path(self.spark, self._path(old))
+        self.folders.write(df, version)
+        older = [v for v in self.versions() if v < version]
+        if len(older) >= self.keep:
+            self.folders.remove_before(older[1 - self.keep])
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -102,13 +129,12 @@ def replace_rows(prev: DataFrame, updates: DataFrame, keys: list[str]) -> DataFr
 class KeyedTable:
     """A keyed table kept as a base plus a log of the rows each version changed.
 
-    ``upsert(rows, version)`` writes only ``rows`` (the keys that changed) to
-    ``log/v=<version>``, so a micro-batch costs what it changed, not the table's size;
-    rewriting a version is idempotent. Reading takes the newest logged row of each key
-    over the base. Every ``compact_every`` versions the log up to the previous version is
-    folded into a snapshot and those log folders are removed; the version before the
-    newest stays readable, so a replayed micro-batch still reads the state it started
-    from.
+    ``upsert(rows, version)`` writes only ``rows`` (the keys that changed) to the log, so a
+    micro-batch costs what it changed, not the table's size; writing a version again is
+    idempotent. Reading takes the newest logged row of each key over the base. Every
+    ``compact_every`` versions the log up to the previous version is folded into a snapshot;
+    the version before the newest stays readable, so a replayed micro-batch still reads the
+    state it started from.
     """
 
     def __init__(
@@ -120,40 +146,29 @@ class KeyedTable:
         base: DataFrame | None = None,
         compact_every: int = 32,
     ):
-        self.spark, self.folder, self.schema, self.keys = spark, folder.rstrip("/"), schema, keys
+        self.spark, self.schema, self.keys = spark, schema, keys
         self.base, self.compact_every = base, compact_every
         self.values = [f.name for f in schema.fields if f.name not in keys]
-
-    # -- layout
-    def _versions(self, sub: str) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, f"{self.folder}/{sub}"):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.folder}/{sub}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _path(self, sub: str, version: int) -> str:
-        return f"{self.folder}/{sub}/v={version:012d}"
-
-    def _typed(self, df: DataFrame) -> DataFrame:
-        return df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        self.log = VersionFolders(spark, f"{folder.rstrip('/')}/log", schema)
+        self.snapshots = VersionFolders(spark, f"{folder.rstrip('/')}/snap", schema)
 
     # -- reading
-    def _start(self, before: int | None) -> tuple[DataFrame, int | None]:
-        snaps = [v for v in self._versions("snap") if before is None or v < before]
-        if snaps:
-            return self.spark.read.schema(self.schema).parquet(self._path("snap", snaps[-1])), snaps[-1]
+    def _start(self, before: int | None) -> tuple[DataFrame, int]:
+        """The newest snapshot older than ``before`` and its version, or the base and -1."""
+        found = [(v, p) for v, p in self.snapshots.committed().items() if before is None or v < before]
+        if found:
+            return self.snapshots.read([found[-1][1]]), found[-1][0]
         if self.base is not None:
-            return self._typed(self.base), None
-        return self.spark.createDataFrame([], self.schema), None
+            return self.base.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]), -1
+        return self.spark.createDataFrame([], self.schema), -1
 
-    def changes(self, after: int | None, before: int | None) -> DataFrame | None:
+    def changes(self, after: int, before: int | None) -> DataFrame | None:
         """Newest logged row of each key among versions in (after, before)."""
-        vs = [v for v in self._versions("log") if (after is None or v > after) and (before is None or v < before)]
-        if not vs:
+        paths = [p for v, p in self.log.committed().items() if v > after and (before is None or v < before)]
+        if not paths:
             return None
-        log = self.spark.read.schema(self.schema).parquet(*[self._path("log", v) for v in vs]).withColumn(
-            "_v", F.regexp_extract(F.input_file_name(), r"/v=([0-9]+)/", 1).cast("bigint")
+        log = self.log.read(paths).withColumn(
+            "_v", F.regexp_extract(F.input_file_name(), r"/v=([0-9]+)-", 1).cast("bigint")
         )
         if not self.values:
             return log.select(*self.keys).distinct()
@@ -172,18 +187,13 @@ class KeyedTable:
 
     # -- writing
     def upsert(self, rows: DataFrame, version: int) -> None:
-        self._typed(rows).write.mode("overwrite").parquet(self._path("log", version))
-        logged = self._versions("log")
-        if len(logged) > self.compact_every:
+        self.log.write(rows, version)
+        folded = max(self.snapshots.committed(), default=-1)
+        if sum(v > folded for v in self.log.committed()) > self.compact_every:
             self.compact(version)
 
     def compact(self, version: int) -> None:
         """Fold everything older than ``version`` into a snapshot at ``version - 1``."""
-        target = version - 1
-        self._typed(self.read(before=version)).write.mode("overwrite").parquet(self._path("snap", target))
-        for v in self._versions("log"):
-            if v <= target:
-                delete_path(self.spark, self._path("log", v))
-        for v in self._versions("snap"):
-            if v < target:
-                delete_path(self.spark, self._path("snap", v))
+        self.snapshots.write(self.read(before=version), version - 1)
+        self.log.remove_before(version)
+        self.snapshots.remove_before(version - 1)

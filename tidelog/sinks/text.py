@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame as UTF-8 text files; rewriting replaces the folder."""
-    lines.write.mode("overwrite").text(path)
+    """Write a one-column DataFrame as UTF-8 text files to the new folder ``path``."""
+    lines.write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidelog.operators.ingest import parse_timed
 from tidelog.operators.lateness import assign_watermark, flag_late
-from tidelog.sinks.snapshots import KeyedTable, SnapshotTable, _null_safe_keys
+from tidelog.sinks.snapshots import KeyedTable, SnapshotTable, VersionFolders, _null_safe_keys
 from tidelog.streaming.keyed import add_totals
 from tidelog.streaming.runner import run_available
 
@@ -49,7 +49,7 @@ class ExactEventWindows:
         self.spark, self.work_dir, self.size_ms, self.delay_ms = spark, work_dir, size_ms, delay_ms
         self.sums = KeyedTable(spark, f"{work_dir}/sums", PARTIALS_SCHEMA, ["window_start_ms", "k"])
         self.max_seen = SnapshotTable(spark, f"{work_dir}/max_seen", MAX_SCHEMA)
-        self.late_dir = f"{work_dir}/late"
+        self.late = VersionFolders(spark, f"{work_dir}/late", LATE_SCHEMA)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         rows = parse_timed(lines).tagged.where(F.col("accepted")).select("seq", "arrived_at", "ms", "k", "v")
@@ -71,9 +71,7 @@ class ExactEventWindows:
             prev = self.sums.read(before=batch_id)
             touched = prev.join(partial.select(keys), _null_safe_keys(prev, partial.select(keys), keys), "left_semi")
             self.sums.upsert(add_totals(touched, partial, keys, "v_sum"), batch_id)
-            flagged.where(F.col("is_late")).select("seq", "ms", "k", "v").write.mode("overwrite").parquet(
-                f"{self.late_dir}/batch={batch_id:012d}"
-            )
+            self.late.write(flagged.where(F.col("is_late")), batch_id)
             batch_max = rows.agg(F.max("ms").alias("m")).first()["m"]
             new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
             self.max_seen.commit(self.spark.createDataFrame([(new_max,)], MAX_SCHEMA), batch_id)
@@ -94,8 +92,4 @@ class ExactEventWindows:
         )
 
     def late_rows(self) -> DataFrame:
-        from tidelog.sinks.snapshots import path_exists
-
-        if not path_exists(self.spark, self.late_dir):
-            return self.spark.createDataFrame([], LATE_SCHEMA)
-        return self.spark.read.schema(LATE_SCHEMA).parquet(self.late_dir).select("seq", "ms", "k", "v")
+        return self.late.read()
