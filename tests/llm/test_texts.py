@@ -69,6 +69,10 @@ LICENCES = [
      ["BSD-3-Clause"]),
     ("Text. Licensed under CC BY-NC 4.0. More. Licensed under the Apache License, Version 2.0.", ["Apache-2.0", "CC-BY-NC"]),
     ("You need permission slips.", []), (None, []), ("", []), ("Nothing here.", []),
+    ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR GPL-2.0-only", ["GPL-2.0"]),
+    ("Text under CC BY-SA 4.0. Code: SPDX-License-Identifier: ISC", ["CC-BY-SA", "ISC"]),
+    ("He submitted his identifier. Warranty void.", []),
 ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidelog.llm.tables import read_corpus
 
 #: What a sentence must mention to be looked at.
-TOPIC = r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|public domain|copyright notice|all rights reserved"
+TOPIC = r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|public domain|copyright notice|all rights reserved|creative commons|\bcc[ -]by\b|\bcc0\b"
 
 #: Known sentences: identifier and pattern. Patterns apply to lower-case words, numbers and single spaces.
 SENTENCES = [
@@ -25,11 +25,11 @@ SENTENCES = [
     ("gpl-2", r"gnu general public licen[sc]e.*\b(?:version |v)2|\bgpl ?(?:v|version )?2"),
     ("gpl-warranty", r"without even the implied warranty of merchantability or fitness"),
     ("gpl-copy", r"you should have received a copy of the gnu"),
-    ("apache-2", r"apache licen[sc]e (?:version )?2|apache 2(?:\.0)? licen[sc]e"),
+    ("apache-2", r"apache licen[sc]e (?:version )?2|apache 2(?:\.0)? licen[sc]e|licen[sc]e identifier apache 2"),
     ("apache-comply", r"you may not use this file except in compliance with the licen[sc]e"),
     ("apache-warranty", r"distributed under the licen[sc]e is distributed on an as is basis"),
-    ("mpl-2", r"mozilla public licen[sc]e.*\b2"),
-    ("epl-2", r"eclipse public licen[sc]e.*\b2"),
+    ("mpl-2", r"mozilla public licen[sc]e.*\b2|\bmpl ?(?:v|version )?2"),
+    ("epl-2", r"eclipse public licen[sc]e.*\b2|\bepl ?(?:v|version )?2"),
     ("cc-by-nc-sa", r"\bcc by nc sa\b|creative commons attribution non ?commercial share ?alike"),
     ("cc-by-nc-nd", r"\bcc by nc nd\b|creative commons attribution non ?commercial no ?deriv"),
     ("cc-by-nc", r"\bcc by nc\b|creative commons attribution non ?commercial"),
@@ -37,10 +37,11 @@ SENTENCES = [
     ("cc-by-nd", r"\bcc by nd\b|creative commons attribution no ?deriv"),
     ("cc-by", r"\bcc by\b|creative commons attribution"),
     ("cc0", r"\bcc0\b|creative commons zero"),
-    ("mit-name", r"\bmit licen[sc]e|licen[sc]ed? under (?:the )?mit\b"),
+    ("mit-name", r"\bmit licen[sc]e|licen[sc]ed? under (?:the )?mit\b|licen[sc]e identifier mit\b"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-notice", r"copyright notice and this permission notice shall be included in all copies"),
     ("mit-warranty", r"the software is provided as is without warranty of any kind"),
+    ("isc-name", r"\bisc licen[sc]e|licen[sc]e identifier isc\b"),
     ("isc-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
     ("bsd-grant", r"redistribution and use in source and binary forms"),
     ("bsd-source", r"redistributions of source code must retain"),
@@ -49,7 +50,7 @@ SENTENCES = [
     ("bsd-warranty", r"this software is provided by .* as is"),
     ("bsd-3-name", r"\bbsd 3 clause|3 clause bsd"),
     ("bsd-2-name", r"\bbsd 2 clause|2 clause bsd"),
-    ("unlicense", r"free and unencumbered software released into the public domain"),
+    ("unlicense", r"free and unencumbered software released into the public domain|licen[sc]e identifier unlicense\b"),
     ("reserved", r"all rights reserved"),
 ]
 
@@ -76,7 +77,9 @@ RULES = [
     ("MIT", ["mit-name", "mit-grant", "mit-notice", "mit-warranty"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-warranty"]),
     ("MIT", ["mit-name"]),
+    ("ISC", ["isc-name", "isc-grant"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-name"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name", "bsd-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
     ("BSD-3-Clause", ["bsd-3-name"]),
@@ -105,6 +108,7 @@ def with_licences(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with ``sentence_ids``, the licensing sentences in order, and ``licences``.
 
     Sentences end at a full stop, exclamation or question mark before white space, or at a blank line.
+    A sentence that names several licences counts as the first of them in ``SENTENCES``.
     ``licences`` names each licence once, sorted. Both are empty for null and empty
     texts and for those that say nothing of licensing; all rows and columns are kept.
     """
