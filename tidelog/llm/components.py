@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import saved
+from tidelog.llm.tables import join_evenly, saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,20 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round puts the nodes in a new random order and merges every node into the first of
     its neighbours, if that comes before it. Nodes that none was merged into are gone, so the
     edges shrink by a constant share, whatever shape the components have. Only edges are shuffled, and minima are
-    combined before the shuffle, so a node with very many edges is no burden for one task.
+    combined before the shuffle; joins leave the edges of a node that has very many where they are.
     """
     pairs = edges.where("a <> b").select("a", "b")
     left = saved(pairs.union(pairs.select("b", "a")).distinct())
     levels = []
-    while not left.isEmpty():
+    while edges_left := left.count():
         turn = F.lit(len(levels))
         a, b = (F.struct(F.xxhash64(c, turn).alias("place"), F.col(c).alias("node")) for c in "ab")
-        firsts = left.groupBy("a").agg(F.min(b).alias("first"))
-        parents = saved(firsts.select(F.col("a").alias("node"), F.least(a, "first")["node"].alias("root")))
-        levels.append(parents)
+        firsts = left.groupBy("a").agg(F.min(b).alias("first"), F.count("*").alias("copies"))
+        parents = saved(firsts.select(F.col("a").alias("node"), F.least(a, "first")["node"].alias("root"), "copies"))
+        levels.append(parents.drop("copies"))
+        # Every edge is there in both directions, so a node is as frequent in b as in a.
+        begun = join_evenly(left, parents.toDF("a", "root_a", "copies"), "a", edges_left)
         left = saved(
-            left.join(parents.toDF("a", "root_a"), "a")
-            .join(parents.toDF("b", "root_b"), "b")
+            join_evenly(begun, parents.toDF("b", "root_b", "copies"), "b", edges_left)
             .where("root_a <> root_b")
             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
             .distinct()
@@ -47,5 +48,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce("root", "parent").alias("root"))
         )
     found = saved(found)
-    smallest = found.groupBy("root").agg(F.min("node").alias("smallest"))
-    return found.join(smallest, "root").select("node", F.col("smallest").alias("root"))
+    smallest = saved(found.groupBy("root").agg(F.min("node").alias("smallest"), F.count("*").alias("copies")))
+    return join_evenly(found, smallest, "root", found.count()).select("node", F.col("smallest").alias("root"))

@@ -78,11 +78,11 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, pr
     for block in range(blocks):
         phrases = windows.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         terms = [r.term for r in phrases.select(F.explode("phrase").alias("term")).distinct().collect()]
-        counts = term_counts(docs, terms)
+        counts = saved(term_counts(docs, terms))
         # A window with a word that no document has can't occur: the join drops it.
         rarest = (
             phrases.select("item_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
-            .join(counts, "term", "left")
+            .join(small(counts), "term", "left")
             .groupBy("item_id", "phrase")
             .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset")).alias("first"))
             .where("first.n > 0")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.components import connected_components
-from tidelog.llm.tables import map_batches, read_corpus, saved
+from tidelog.llm.tables import join_evenly, map_batches, read_corpus, saved
 
 SEED = 42
 #: Fingerprints in one tree; a larger shard is searched as pairs of parts of this size.
@@ -174,12 +174,14 @@ def near_duplicates(
     columns of ``docs`` are ignored, and an empty table gives an empty result.
     """
     prints = saved(simhash(docs, shingle_words, id_column, text_column).toDF("id", "fingerprint"))
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
     roots = connected_components(fingerprint_links(prints, radius)).toDF("fingerprint", "root")
     linked = saved(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    smallest = saved(linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("copies")))
+    members = join_evenly(linked, smallest, "root", linked.count())
+    members = saved(members.select("fingerprint", "component_id", F.col("rows").alias("copies")))
+    found = join_evenly(prints, members, "fingerprint", prints.count())
+    return found.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
