@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_duck, rows_of_spark
 from sample_tables import data_dir, duck_for
-from tidelog.plans import app_events, pairs, timed, traffic, words
+from tidelog.operators.enrich import lookup_enrich_live
+from tidelog.plans import app_events, measures, pairs, timed, traffic, words
 from tidelog.plans import sql
 
 STATIC = ["ip_geo", "kv_store", "site_totals"]
@@ -158,3 +159,21 @@ def test_traffic_running_trace_stream_equals_batch_trace(spark, small, tmp_path)
         wave(i)
         out = traffic.traffic_running_trace_stream(spark, dest, work_dir=work, max_files_per_trigger=1)
     assert_same(rows_of_spark(out), expected(small, "traffic_running_trace"), "traffic_running_trace stream")
+
+
+@pytest.mark.parametrize("job", ["window_all_sum", "window_keyed_sum", "window_keyed_reduce", "window_process_max"])
+def test_windows_on_a_restarted_stream_equal_the_batch(spark, small, tmp_path, job):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    wave = land(spark, small, dest, "pair_lines", 2)
+    for i in range(2):
+        wave(i)
+        out = getattr(measures, job)(spark, dest, work_dir=work, max_files_per_trigger=1)
+    assert_same(rows_of_spark(out), expected(small, job), job)
+
+
+def test_stream_lookups_give_the_answers_of_batch_lookups(spark, small):
+    events = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, None, "x"), (4, "c", "x"), (5, "a", None)], "seq long, ip string, province string")
+    answers = spark.createDataFrame([("a", "north"), ("b", "")], "key string, answer string")
+    wanted = {1: "north", 2: "", 3: None, 4: None, 5: "north"}
+    for resolver in (answers, lambda: {"a": "north", "b": ""}.get):
+        assert {r.seq: r.province for r in lookup_enrich_live(events, resolver).collect()} == wanted

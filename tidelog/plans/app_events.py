@@ -21,6 +21,7 @@ from tidelog.operators.enrich import (
     join_dimension,
     lookup_enrich,
     lookup_enrich_async,
+    lookup_enrich_live,
 )
 from tidelog.operators.ingest import distinct_lines, parse_app_events, read_ingested, write_ingested
 from tidelog.operators.launches import (
@@ -36,10 +37,10 @@ from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.windows import sessions_by_key
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
-from tidelog.sinks.snapshots import KeyedTable, VersionFolders
+from tidelog.sinks.snapshots import KeyedTable
 from tidelog.sources.tables import read_table, stream_table, table_path
 from tidelog.streaming.dedup import distinct_seq_stream
-from tidelog.streaming.keyed import hash_publisher, run_batch_deltas
+from tidelog.streaming.keyed import hash_publisher, run_native_aggregate
 from tidelog.streaming.runner import run_available
 from tidelog.streaming.traces import running_trace
 
@@ -124,45 +125,34 @@ def lookup_enrich_async_job(
 # ---------------------------------------------------------------- published launch counts
 
 
-def _counts_schema(keys: list[tuple[str, T.DataType]], value: str = "n") -> T.StructType:
-    return T.StructType([T.StructField(k, t) for k, t in keys] + [T.StructField(value, T.LongType())])
+def _launch_stream(spark: SparkSession, folder: str, columns: list[str], horizon: str | None, max_files: int | None) -> DataFrame:
+    """Launches arriving in ``app_log``, one per ``seq``, narrowed to ``seq`` and ``columns``.
+
+    Copies are dropped last, so that the state store remembers launches only.
+    """
+    events = parse_app_events(stream_table(spark, folder, APP_LOG, max_files)).tagged.where(F.col("accepted"))
+    return distinct_seq_stream(keep_event_type(events).select("seq", *columns), horizon)
 
 
 def _publish_launch_counts(
-    spark: SparkSession,
-    folder: str,
-    work_dir: str,
-    horizon: str | None,
-    max_files: int | None,
-    keys: list[tuple[str, T.DataType]],
-    hash_name: str,
-    field,
-    launches_of,
-    quarantine: bool = False,
+    spark: SparkSession, folder: str, work_dir: str, launches: DataFrame, keys: list[str], hash_name: str, field
 ) -> DataFrame:
-    """Run one checkpointed stream over ``app_log`` publishing launch counts.
+    """Count a stream of ``launches`` by ``keys``, publishing the counts that each micro-batch changes.
 
-    The stream keeps only the redelivery dedup in Spark's state store. Each micro-batch
-    is parsed once (and its non-object lines written to ``<work_dir>/quarantine`` when
-    asked), ``launches_of`` selects and resolves its launches, and the batch's counts are
-    added to the running totals, whose changed entries are published as absolute values.
+    Counts live in Spark's state store, so a micro-batch costs what it brings, however many
+    keys there are.
     """
-    names = [k for k, _ in keys]
-    raw = distinct_seq_stream(stream_table(spark, folder, APP_LOG, max_files), horizon)
     store = HashStore(spark, f"{work_dir}/kv", read_table(spark, folder, KV_STORE, spread=False))
     publisher = hash_publisher(store, lambda b: hash_entries(b, hash_name, field, F.col("n")))
-    rejected = VersionFolders(spark, f"{work_dir}/quarantine", raw.select("seq", "arrived_at", "line").schema)
+    counts = count_by(launches, keys)
+    return run_native_aggregate(spark, counts, keys, counts.schema, work_dir, [publisher])
 
-    def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
-        tagged = parse_app_events(batch).tagged.persist()
-        if quarantine:
-            rejected.write(tagged.where(~F.col("accepted")), batch_id)
-        counts = count_by(launches_of(tagged.where(F.col("accepted"))), names).persist()
-        counts.count()
-        tagged.unpersist()
-        return counts
 
-    return run_batch_deltas(spark, raw, batch_counts, names, "n", _counts_schema(keys), work_dir, [publisher])
+def _quarantine_stream(spark: SparkSession, folder: str, work_dir: str, horizon: str | None, max_files: int | None) -> None:
+    """Append the ``app_log`` lines that aren't JSON objects to ``quarantine`` in ``work_dir``."""
+    rejected = parse_app_events(stream_table(spark, folder, APP_LOG, max_files)).tagged.where(~F.col("accepted"))
+    rejected = distinct_seq_stream(rejected.select("seq", "arrived_at", "line"), horizon)
+    run_available(rejected, f"{work_dir}/quarantine_checkpoint", output_mode="append", sink_path=f"{work_dir}/quarantine")
 
 
 def launches_by_new_user(
@@ -173,11 +163,9 @@ def launches_by_new_user(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per new-user flag, published to hash ``launches_new_user``."""
-    return _publish_launch_counts(
-        spark, folder, work_dir or new_work_dir(spark, "launches_by_new_user"), horizon, max_files_per_trigger,
-        [("nu", T.IntegerType())], "launches_new_user", null_text("nu"),
-        lambda ev: keep_event_type(ev).select("nu"),
-    )
+    work_dir = work_dir or new_work_dir(spark, "launches_by_new_user")
+    launches = _launch_stream(spark, folder, ["nu"], horizon, max_files_per_trigger)
+    return _publish_launch_counts(spark, folder, work_dir, launches, ["nu"], "launches_new_user", null_text("nu"))
 
 
 def launches_by_os(
@@ -188,11 +176,9 @@ def launches_by_os(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Launch counts per (os, nu), published to hash ``launches_os``."""
-    return _publish_launch_counts(
-        spark, folder, work_dir or new_work_dir(spark, "launches_by_os"), horizon, max_files_per_trigger,
-        [("os", T.StringType()), ("nu", T.IntegerType())], "launches_os", os_field(),
-        lambda ev: keep_event_type(ev).select("os", "nu"),
-    )
+    work_dir = work_dir or new_work_dir(spark, "launches_by_os")
+    launches = _launch_stream(spark, folder, ["os", "nu"], horizon, max_files_per_trigger)
+    return _publish_launch_counts(spark, folder, work_dir, launches, ["os", "nu"], "launches_os", os_field())
 
 
 def launches_by_province(
@@ -204,20 +190,19 @@ def launches_by_province(
 ) -> DataFrame:
     """Launch counts per (resolved province, nu), published to ``launches_province``.
 
-    Redelivered lines are dropped, non-object lines quarantined, launches with a
-    non-empty IP kept and their province resolved through ``ip_geo`` (broadcast after a
-    size check) before counting.
+    Redelivered lines are dropped, launches with a non-empty IP kept and their province
+    resolved through ``ip_geo`` (broadcast after a size check) before counting. A second
+    stream quarantines lines that aren't JSON objects.
     """
+    work_dir = work_dir or new_work_dir(spark, "launches_by_province")
     geo = read_table(spark, folder, IP_GEO, spread=False)
     # Decided once for the whole stream rather than in every micro-batch.
     if fits_broadcast(geo):
         geo = F.broadcast(geo)
-    return _publish_launch_counts(
-        spark, folder, work_dir or new_work_dir(spark, "launches_by_province"), horizon, max_files_per_trigger,
-        [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province", province_field(),
-        lambda ev: _kept_launches(ev.select("seq", "event", "ip", "province", "nu"), geo, None).select("province", "nu"),
-        quarantine=True,
-    )
+    _quarantine_stream(spark, folder, work_dir, horizon, max_files_per_trigger)
+    launches = keep_non_empty(_launch_stream(spark, folder, ["ip", "province", "nu"], horizon, max_files_per_trigger), "ip")
+    resolved = lookup_enrich(launches, geo, max_broadcast_rows=None)
+    return _publish_launch_counts(spark, folder, work_dir, resolved, ["province", "nu"], "launches_province", province_field())
 
 
 def launches_by_province_async(
@@ -232,22 +217,15 @@ def launches_by_province_async(
 ) -> DataFrame:
     """Launch counts per province from the always-overwriting concurrent resolver.
 
-    No empty-IP filter. Each micro-batch asks the resolver once per distinct IP of the
-    batch (at most ``capacity`` lookups in flight per task, each within ``timeout_ms``).
+    No empty-IP filter. Tasks ask the resolver while the stream runs, with at most
+    ``capacity`` lookups in flight per task, each within ``timeout_ms``.
     """
-    resolver = ip_answers(spark, folder)
-
-    def launches_of(ev: DataFrame) -> DataFrame:
-        launches = keep_event_type(ev).select("seq", "ip", "province", "nu")
-        return lookup_enrich_async(
-            launches, resolver, capacity=capacity, timeout_ms=timeout_ms, null_on_failure=null_on_failure
-        ).select("province", "nu")
-
-    return _publish_launch_counts(
-        spark, folder, work_dir or new_work_dir(spark, "launches_by_province_async"), horizon,
-        max_files_per_trigger, [("province", T.StringType()), ("nu", T.IntegerType())], "launches_province",
-        province_field(), launches_of,
+    work_dir = work_dir or new_work_dir(spark, "launches_by_province_async")
+    launches = _launch_stream(spark, folder, ["ip", "nu"], horizon, max_files_per_trigger)
+    resolved = lookup_enrich_live(
+        launches, ip_answers(spark, folder), capacity=capacity, timeout_ms=timeout_ms, null_on_failure=null_on_failure
     )
+    return _publish_launch_counts(spark, folder, work_dir, resolved, ["province", "nu"], "launches_province", province_field())
 
 
 def published_store(spark: SparkSession, work_dir: str, folder: str) -> DataFrame:

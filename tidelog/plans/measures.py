@@ -38,30 +38,57 @@ def measure_ingest(spark: SparkSession, folder: str, work_dir: str | None = None
     return accepted
 
 
-def window_all_sum(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of all values per 5-second processing-time window."""
-    rows = accepted_measures(spark, folder)
-    return window_aggregate(rows, "arrived_at", SIZE, [], [F.sum(F.col("v").cast("bigint")).alias("v_sum")])
+def _measures(spark: SparkSession, folder: str, work_dir: str | None, max_files: int | None = None) -> DataFrame:
+    """Accepted measures, one per ``seq``: as a stream if there is a ``work_dir`` to keep its progress in."""
+    if not work_dir:
+        return accepted_measures(spark, folder)
+    raw = distinct_seq_stream(stream_table(spark, folder, PAIR_LINES, max_files))
+    return parse_measures(raw).tagged.where(F.col("accepted")).select("seq", "arrived_at", "k", "v")
 
 
-def window_keyed_sum(spark: SparkSession, folder: str) -> DataFrame:
+def _windows(spark: SparkSession, windows: DataFrame, keys: list[str], work_dir: str | None) -> DataFrame:
+    """``windows`` as they are; those of a stream after all input that is there."""
+    return run_native_aggregate(spark, windows, ["window_start", *keys], windows.schema, work_dir) if work_dir else windows
+
+
+def window_all_sum(
+    spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sum of all values per 5-second processing-time window.
+
+    This and the other window jobs run in one batch. Given a ``work_dir``, they run as a
+    checkpointed stream instead, which takes up only new lines when it is called again.
+    """
+    rows = _measures(spark, folder, work_dir, max_files_per_trigger)
+    sums = window_aggregate(rows, "arrived_at", SIZE, [], [F.sum(F.col("v").cast("bigint")).alias("v_sum")])
+    return _windows(spark, sums, [], work_dir)
+
+
+def window_keyed_sum(
+    spark: SparkSession, folder: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Sum per key and 5-second processing-time window (keyed rows only)."""
-    rows = accepted_measures(spark, folder).where(F.col("k").isNotNull())
-    return window_aggregate(rows, "arrived_at", SIZE, ["k"], [F.sum(F.col("v").cast("bigint")).alias("v_sum")])
+    rows = _measures(spark, folder, work_dir, max_files_per_trigger).where(F.col("k").isNotNull())
+    sums = window_aggregate(rows, "arrived_at", SIZE, ["k"], [F.sum(F.col("v").cast("bigint")).alias("v_sum")])
+    return _windows(spark, sums, ["k"], work_dir)
 
 
-def window_keyed_reduce(spark: SparkSession, folder: str, reducer=F.sum) -> DataFrame:
+def window_keyed_reduce(
+    spark: SparkSession, folder: str, reducer=F.sum, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Values folded per key and window by an associative reducer (addition here)."""
-    rows = accepted_measures(spark, folder).where(F.col("k").isNotNull())
+    rows = _measures(spark, folder, work_dir, max_files_per_trigger).where(F.col("k").isNotNull())
     rows = rows.withColumn("v", F.col("v").cast("bigint"))
-    return window_reduce(rows, "arrived_at", SIZE, ["k"], "v", reducer, out="v")
+    return _windows(spark, window_reduce(rows, "arrived_at", SIZE, ["k"], "v", reducer, out="v"), ["k"], work_dir)
 
 
-def window_process_max(spark: SparkSession, folder: str, label: str = MAX_LABEL) -> DataFrame:
+def window_process_max(
+    spark: SparkSession, folder: str, label: str = MAX_LABEL, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per window, over all rows under one constant key: the maximum and a labelled line."""
-    rows = accepted_measures(spark, folder)
+    rows = _measures(spark, folder, work_dir, max_files_per_trigger)
     out = window_aggregate(rows, "arrived_at", SIZE, [], [F.max("v").alias("max_v")])
-    return out.withColumn("text", F.concat(F.lit(label), F.col("max_v").cast("string")))
+    return _windows(spark, out.withColumn("text", F.concat(F.lit(label), F.col("max_v").cast("string"))), [], work_dir)
 
 
 def measure_window_monitor(
@@ -73,13 +100,12 @@ def measure_window_monitor(
     bare values have no key there. The leading key has the largest sum, the first by code point of equals.
     """
     work_dir = work_dir or new_work_dir(spark, "measure_window_monitor")
-    raw = distinct_seq_stream(stream_table(spark, folder, PAIR_LINES, max_files_per_trigger))
-    rows = parse_measures(raw).tagged.where(F.col("accepted")).select("arrived_at", "k", "v")
+    rows = _measures(spark, folder, work_dir, max_files_per_trigger)
     sums = window_aggregate(
         rows, "arrived_at", SIZE, ["k"],
         [F.count(F.lit(1)).alias("rows"), F.sum(F.col("v").cast("bigint")).alias("total"), F.max("v").alias("max_v")],
     )
-    keyed = run_native_aggregate(spark, sums, ["window_start", "k"], sums.schema, work_dir)
+    keyed = _windows(spark, sums, ["k"], work_dir)
     lead = F.min(F.when(F.col("k").isNotNull(), F.struct((-F.col("total")).alias("below"), "k")))
     return keyed.groupBy("window_start", "window_end").agg(
         F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.max("max_v").alias("max_v"), lead.alias("lead")

@@ -34,6 +34,10 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+#: Files that a micro-batch reads at most.
+MAX_FILES = 1_000
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -44,13 +48,13 @@ def stream_table(
 
     The schema is taken from the table as it is now, never inferred per file. A table
     stored as a single file is streamed from its parent folder with a name filter,
-    because a file source needs a folder to watch.
+    because a file source needs a folder to watch. A micro-batch takes ``MAX_FILES`` files
+    at most, unless told otherwise, so that a long backlog is worked off in steps.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from tidelog.operators.ingest import parse_timed
 from tidelog.operators.lateness import assign_watermark, flag_late
 from tidelog.sinks.snapshots import KeyedTable, SnapshotTable, VersionFolders, _null_safe_keys
-from tidelog.streaming.keyed import add_totals
 from tidelog.streaming.runner import run_available
 
 PARTIALS_SCHEMA = T.StructType(
@@ -42,6 +41,20 @@ LATE_SCHEMA = T.StructType(
 )
 
 
+def add_totals(prev: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Totals of ``prev`` plus ``delta`` per key (null-safe keys)."""
+    d = delta.select([F.col(k).alias(f"_d_{k}") for k in keys] + [F.col(value).alias("_d_v")])
+    cond = None
+    for k in keys:
+        e = prev[k].eqNullSafe(d[f"_d_{k}"])
+        cond = e if cond is None else cond & e
+    j = prev.join(d, cond, "full_outer")
+    return j.select(
+        *[F.coalesce(F.col(k), F.col(f"_d_{k}")).alias(k) for k in keys],
+        (F.coalesce(F.col(value), F.lit(0)) + F.coalesce(F.col("_d_v"), F.lit(0))).alias(value),
+    )
+
+
 class ExactEventWindows:
     """Tables of one exact event-window job under ``work_dir``."""
 
