@@ -21,7 +21,7 @@ from tidelog.operators.transforms import (
     union_lines,
     unwrap,
 )
-from tidelog.operators.windows import window_aggregate, window_apply
+from tidelog.operators.windows import session_sums, window_aggregate, window_apply
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
 
@@ -325,3 +325,14 @@ def test_hung_lookups_cost_other_keys_nothing():
 
     keys = ["hung1", "hung2", "a", "b", "c", "d"]
     assert _resolve_batch(keys, resolve, 2, 0.2, True) == [(None, False)] * 2 + [(k.upper(), True) for k in "abcd"]
+
+
+def test_sessions_split_at_gaps_only(spark):
+    # Key a crosses zero and the ends of stretches; b has the widest gap that two longs can have.
+    times = {"a": [-25, -9, -1, 0, 9, 19, 30, 40, 40, 61], "b": [-(2**63), 2**63 - 1], None: [5]}
+    rows = spark.createDataFrame([(k, t) for k, ts in times.items() for t in ts], "k string, ms long")
+    got = {tuple(r) for r in session_sums(rows, ["k"], "ms", 10, {"n": F.lit(1)}).collect()}
+    assert got == {
+        ("a", -25, -25, 1), ("a", -9, 19, 5), ("a", 30, 40, 3), ("a", 61, 61, 1),
+        ("b", -(2**63), -(2**63), 1), ("b", 2**63 - 1, 2**63 - 1, 1), (None, 5, 5, 1),
+    }

@@ -9,12 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.running import cut_points, running_aggregate
-from tidelog.session import materialize
-
 
 def window_aggregate(
     df: DataFrame,
@@ -79,19 +76,25 @@ def window_start_ms(ms: Column | str, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
-def sessions_by_key(df: DataFrame, key: str, ms: str, gap_ms: int, tie: str = "seq") -> DataFrame:
-    """Tag each row with ``_start``: the first ``ms`` of its session within ``key``.
+def session_sums(df: DataFrame, keys: list[str], ms: str, gap_ms: int, sums: dict[str, Column]) -> DataFrame:
+    """``(keys, first_ms, last_ms, *sums)`` of every session.
 
-    Consecutive rows of a key (ordered by ``ms`` then ``tie``) at most ``gap_ms`` apart
-    share a session. Built from two running aggregates, so a key with a third of all rows
-    is spread over many tasks: the previous time of each row, then its session's start.
+    Consecutive rows of a key (by ``ms``) at most ``gap_ms`` apart share a session; ``sums`` names
+    the columns to add up. Rows within one stretch of ``gap_ms`` always belong together, so
+    they are summed first, combined map-side however many a key has. Only one row for each
+    key and stretch is then put in order to find the gaps.
     """
-    df = materialize(df)
-    splits = cut_points(df, ms)
-    order = [ms, tie]
-    prev = running_aggregate(df, [key], order, F.col(ms), "max", out="_prev", inclusive=False, splits=splits)
-    flagged = materialize(prev.withColumn(
-        "_open", F.when(F.col("_prev").isNull() | ((F.col(ms) - F.col("_prev")) > gap_ms), F.col(ms))
-    ))
-    started = running_aggregate(flagged, [key], order, F.col("_open"), "max", out="_start", splits=splits)
-    return started.drop("_prev", "_open")
+    # Division rounds towards zero; the sign keeps the two stretches around it apart.
+    stretch = [(F.col(ms) < 0).alias("_negative"), F.expr(f"`{ms}` div {gap_ms}").alias("_stretch")]
+    parts = df.groupBy(*keys, *stretch).agg(
+        F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), *(F.sum(c).alias(name) for name, c in sums.items())
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first_ms")
+    # Decimals, since the distance of two longs may not fit a long.
+    away = F.col("first_ms").cast("decimal(20,0)") - F.lag("last_ms").over(in_order)
+    opened = parts.withColumn("_opened", F.when(away.isNull() | (away > gap_ms), F.col("first_ms")))
+    return (
+        opened.withColumn("_session", F.max("_opened").over(in_order)).groupBy(*keys, "_session")
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *(F.sum(n).alias(n) for n in sums))
+        .drop("_session")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.text import null_text, utc_date, utc_hour_start
+from tidelog.functions.text import in_range_ms, null_text, utc_date, utc_hour_start
 from tidelog.operators.enrich import (
     BROADCAST_MAX_ROWS,
     fits_broadcast,
@@ -34,7 +34,7 @@ from tidelog.operators.launches import (
     province_field,
 )
 from tidelog.operators.running import cut_points, running_aggregate
-from tidelog.operators.windows import sessions_by_key
+from tidelog.operators.windows import session_sums
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.snapshots import KeyedTable
@@ -311,25 +311,18 @@ def new_user_share_by_os_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, folder: str, gap_ms: int = 1_800_000) -> DataFrame:
-    """Per-user sessions of event time split by more than ``gap_ms`` of inactivity."""
-    ev = accepted_events(spark, folder, ["seq", "uid", "time", "event"])
-    ev = ev.where(F.col("uid").isNotNull() & F.col("time").isNotNull())
-    return sessionize(ev, "uid", "time", gap_ms, F.col("event") == F.lit("startup"))
-
-
-def sessionize(df: DataFrame, key: str, ms: str, gap_ms: int, launch) -> DataFrame:
-    """Sessions per key: consecutive rows (by ``ms``) at most ``gap_ms`` apart share one.
+    """Per-user sessions of event time split by more than ``gap_ms`` of inactivity.
 
-    Built from two running aggregates (see :mod:`tidelog.operators.running`), so a user
-    with a third of all events is spread over many tasks: the previous event time of
-    each row, then the start of the session it belongs to; sessions are then grouped.
+    A start or end beyond what a timestamp holds is null.
     """
-    return sessions_by_key(df, key, ms, gap_ms).groupBy(key, "_start").agg(
-        F.timestamp_millis(F.min(ms)).alias("session_start"),
-        F.timestamp_millis(F.max(ms)).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(launch, F.lit(1))).alias("launches"),
-    ).drop("_start")
+    ev = accepted_events(spark, folder, ["seq", "uid", "time", "event"])
+    ev = ev.where(F.col("uid").isNotNull() & F.col("time").isNotNull())
+    launch = F.when(F.col("event") == "startup", 1).otherwise(0)
+    found = session_sums(ev, ["uid"], "time", gap_ms, {"events": F.lit(1), "launches": launch})
+    return found.select(
+        "uid", F.timestamp_millis(in_range_ms("first_ms")).alias("session_start"),
+        F.timestamp_millis(in_range_ms("last_ms")).alias("session_end"), "events", "launches",
+    )
 
 
 def app_event_dedup(spark: SparkSession, folder: str) -> DataFrame:

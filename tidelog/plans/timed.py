@@ -13,11 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import utc_text
+from tidelog.functions.text import in_range_ms, utc_text
 from tidelog.operators.ingest import distinct_lines, parse_timed, read_ingested, write_ingested
 from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
 from tidelog.operators.running import cut_points, fold_in_order
-from tidelog.operators.windows import sessions_by_key, window_aggregate, window_start_ms
+from tidelog.operators.windows import session_sums, window_aggregate, window_start_ms
 from tidelog.session import new_work_dir
 from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import distinct_seq_stream
@@ -191,13 +191,11 @@ def sliding_window_sum(spark: SparkSession, folder: str, size: str = "10 seconds
 def session_window_sum(spark: SparkSession, folder: str, gap_ms: int = 30_000) -> DataFrame:
     """Per-key sessions of event time that close after ``gap_ms`` without rows."""
     rows = accepted_timed(spark, folder, ["seq", "ms", "k", "v"])
-    tagged = sessions_by_key(rows, "k", "ms", gap_ms)
-    return tagged.groupBy("k", "_start").agg(
-        F.timestamp_millis(F.min("ms")).alias("session_start"),
-        F.timestamp_millis(F.max("ms") + F.lit(gap_ms)).alias("session_end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("v").cast("bigint")).alias("v_sum"),
-    ).drop("_start")
+    found = session_sums(rows, ["k"], "ms", gap_ms, {"rows": F.lit(1), "v_sum": F.col("v").cast("bigint")})
+    end = F.timestamp_millis(in_range_ms("last_ms") + F.lit(gap_ms))
+    return found.select(
+        "k", F.timestamp_millis(in_range_ms("first_ms")).alias("session_start"), end.alias("session_end"), "rows", "v_sum"
+    )
 
 
 def late_rows_by_window(spark: SparkSession, folder: str, delay_ms: int = 0) -> DataFrame:
