@@ -70,9 +70,19 @@ LICENCES = [
     ("Text. Licensed under CC BY-NC 4.0. More. Licensed under the Apache License, Version 2.0.", ["Apache-2.0", "CC-BY-NC"]),
     ("You need permission slips.", []), (None, []), ("", []), ("Nothing here.", []),
     ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
-    ("SPDX-License-Identifier: Apache-2.0 OR GPL-2.0-only", ["GPL-2.0"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR GPL-2.0-only", ["Apache-2.0", "GPL-2.0"]),
     ("Text under CC BY-SA 4.0. Code: SPDX-License-Identifier: ISC", ["CC-BY-SA", "ISC"]),
     ("He submitted his identifier. Warranty void.", []),
+    ("Licensed under Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("Under the GNU General Public License or the Apache License, Version 2.0, or CC BY-NC-SA 4.0", ["Apache-2.0", "CC-BY-NC-SA"]),
+    ("Licensed under the GNU General Public License, version 2 or version 3, all rights reserved", ["GPL-2.0", "GPL-3.0"]),
+    ("/*\n * Permission is hereby granted, free of charge, to any person obtaining\n * a copy, subject to the following conditions:\n *\n"
+     " * The above copyright notice and this permission notice shall be included in\n * all copies.\n *\n"
+     " * THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND.\n */", ["MIT"]),
+    ("// Redistribution and use in source and binary forms are permitted provided that:\n//\n//  * Redistributions of source code must retain\n"
+     "//    this.\n//  * Redistributions in binary form must reproduce it.\n//\n// THIS SOFTWARE IS PROVIDED BY A \"AS IS\", without warranty.",
+     ["BSD-2-Clause"]),
 ]
 
 

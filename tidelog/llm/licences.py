@@ -14,34 +14,61 @@ from pyspark.sql import functions as F
 from tidelog.llm.tables import read_corpus
 
 #: What a sentence must mention to be looked at.
-TOPIC = r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|public domain|copyright notice|all rights reserved|creative commons|\bcc[ -]by\b|\bcc0\b"
+TOPIC = (
+    r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|public\W+domain|copyright\W+notice|all\W+rights\W+reserved"
+    r"|creative\W+commons|\bcc\W+by\b|\bcc0\b"
+)
+#: Where sentences end. A line of signs alone, such as an empty one of a source comment, counts as blank.
+SENTENCE_END = r"(?<=[.!?])\s+|\n(?:[^\p{L}\p{N}\n]*\n)+"
+
+#: The start of a list of licences, up to any of its names: ``licensed under X or``.
+_LISTED = r"licen[sc]e(?:d under| under| identifier) (?:the )?(?:(?:(?!or |and )[^ ]+ ){1,6}(?:or|and) (?:the )?){0,8}"
+_PUBLIC = {
+    "agpl": "gnu affero general public", "lgpl": "gnu lesser general public", "gpl": "gnu general public",
+    "mpl": "mozilla public", "epl": "eclipse public",
+}
+
+
+def _public(short: str, version: str, mark: str = "(?:version |v)") -> str:
+    """A pattern for one version of a public licence; the version of another licence isn't taken for it."""
+    others = "|".join(name for key, full in _PUBLIC.items() if key != short for name in (key, full))
+    gap = rf"(?:(?! (?:{others}|apache|creative commons)\b).)*?"
+    return (
+        rf"{_PUBLIC[short]} licen[sc]e{gap}\b{mark}{version}"
+        rf"|\b{short} ?(?:v|version )?(?:[0-9.]+ (?:or|and) (?:v|version )?)?{version}"
+    )
+
+
+#: Goes with any licence, so it counts only in sentences that say nothing else.
+RESERVED = "reserved"
 
 #: Known sentences: identifier and pattern. Patterns apply to lower-case words, numbers and single spaces.
+#: A pattern doesn't match where a more specific one of the same family does.
 SENTENCES = [
-    ("agpl-3", r"gnu affero general public licen[sc]e.*\b(?:version |v)3|\bagpl ?(?:v|version )?3"),
-    ("lgpl-3", r"gnu lesser general public licen[sc]e.*\b(?:version |v)3|\blgpl ?(?:v|version )?3"),
-    ("lgpl-2.1", r"gnu lesser general public licen[sc]e.*\b(?:version |v)2\.1|\blgpl ?(?:v|version )?2\.1"),
-    ("gpl-3", r"gnu general public licen[sc]e.*\b(?:version |v)3|\bgpl ?(?:v|version )?3"),
-    ("gpl-2", r"gnu general public licen[sc]e.*\b(?:version |v)2|\bgpl ?(?:v|version )?2"),
+    ("agpl-3", _public("agpl", "3")),
+    ("lgpl-3", _public("lgpl", "3")),
+    ("lgpl-2.1", _public("lgpl", r"2\.1")),
+    ("gpl-3", _public("gpl", "3")),
+    ("gpl-2", _public("gpl", "2")),
     ("gpl-warranty", r"without even the implied warranty of merchantability or fitness"),
     ("gpl-copy", r"you should have received a copy of the gnu"),
-    ("apache-2", r"apache licen[sc]e (?:version )?2|apache 2(?:\.0)? licen[sc]e|licen[sc]e identifier apache 2"),
+    ("apache-2", r"apache licen[sc]e (?:version )?2|apache 2(?:\.0)? licen[sc]e|" + _LISTED + "apache 2"),
     ("apache-comply", r"you may not use this file except in compliance with the licen[sc]e"),
     ("apache-warranty", r"distributed under the licen[sc]e is distributed on an as is basis"),
-    ("mpl-2", r"mozilla public licen[sc]e.*\b2|\bmpl ?(?:v|version )?2"),
-    ("epl-2", r"eclipse public licen[sc]e.*\b2|\bepl ?(?:v|version )?2"),
+    ("mpl-2", _public("mpl", "2", "(?:version |v)?")),
+    ("epl-2", _public("epl", "2", "(?:version |v)?")),
     ("cc-by-nc-sa", r"\bcc by nc sa\b|creative commons attribution non ?commercial share ?alike"),
     ("cc-by-nc-nd", r"\bcc by nc nd\b|creative commons attribution non ?commercial no ?deriv"),
-    ("cc-by-nc", r"\bcc by nc\b|creative commons attribution non ?commercial"),
+    ("cc-by-nc", r"\bcc by nc\b(?! (?:sa|nd)\b)|creative commons attribution non ?commercial(?! share ?alike| no ?deriv)"),
     ("cc-by-sa", r"\bcc by sa\b|creative commons attribution share ?alike"),
     ("cc-by-nd", r"\bcc by nd\b|creative commons attribution no ?deriv"),
-    ("cc-by", r"\bcc by\b|creative commons attribution"),
+    ("cc-by", r"\bcc by\b(?! (?:nc|sa|nd)\b)|creative commons attribution(?! non ?commercial| share ?alike| no ?deriv)"),
     ("cc0", r"\bcc0\b|creative commons zero"),
-    ("mit-name", r"\bmit licen[sc]e|licen[sc]ed? under (?:the )?mit\b|licen[sc]e identifier mit\b"),
+    ("mit-name", r"\bmit licen[sc]e|" + _LISTED + r"mit\b"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-notice", r"copyright notice and this permission notice shall be included in all copies"),
     ("mit-warranty", r"the software is provided as is without warranty of any kind"),
-    ("isc-name", r"\bisc licen[sc]e|licen[sc]e identifier isc\b"),
+    ("isc-name", r"\bisc licen[sc]e|" + _LISTED + r"isc\b"),
     ("isc-grant", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
     ("bsd-grant", r"redistribution and use in source and binary forms"),
     ("bsd-source", r"redistributions of source code must retain"),
@@ -50,8 +77,8 @@ SENTENCES = [
     ("bsd-warranty", r"this software is provided by .* as is"),
     ("bsd-3-name", r"\bbsd 3 clause|3 clause bsd"),
     ("bsd-2-name", r"\bbsd 2 clause|2 clause bsd"),
-    ("unlicense", r"free and unencumbered software released into the public domain|licen[sc]e identifier unlicense\b"),
-    ("reserved", r"all rights reserved"),
+    ("unlicense", r"free and unencumbered software released into the public domain|" + _LISTED + r"unlicense\b"),
+    (RESERVED, r"all rights reserved"),
 ]
 
 #: Licences and the sentences that state them, in this order though others may come between.
@@ -85,17 +112,28 @@ RULES = [
     ("BSD-3-Clause", ["bsd-3-name"]),
     ("BSD-2-Clause", ["bsd-2-name"]),
     ("Unlicense", ["unlicense"]),
-    ("Proprietary", ["reserved"]),
+    ("Proprietary", [RESERVED]),
 ]
 
 
-def _sentence_id(sentence: Column) -> Column:
-    """The identifier of one sentence; ``unknown`` if it is none of the known ones."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+|\.(?![0-9])", " "), " +", " ")
-    found = F.when(F.lit(False), "")
-    for name, pattern in SENTENCES:
-        found = found.when(words.rlike(pattern), name)
-    return found.otherwise("unknown")
+def _words(sentence: Column) -> Column:
+    """A sentence as lower-case words and numbers between single spaces."""
+    return F.regexp_replace(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+|\.(?![0-9])", " "), " +", " ")
+
+
+def _matches(words: Column) -> Column:
+    """The identifiers of all that one sentence says, in order."""
+    # Matches are ordered by their ends: names in a list of licences begin with the same words.
+    found = F.array(*(
+        F.struct(F.length(F.regexp_extract(words, f"^.*?(?:{pattern})", 0)).alias("end"), F.lit(name).alias("name"))
+        for name, pattern in SENTENCES
+    ))
+    return F.transform(F.array_sort(F.filter(found, lambda x: x["end"] > 0)), lambda x: x["name"])
+
+
+def _stated(names: Column) -> Column:
+    """What counts of a sentence's identifiers; ``unknown`` if there are none."""
+    return F.when(F.size(names) > 1, F.array_remove(names, RESERVED)).when(F.size(names) == 1, names).otherwise(F.array(F.lit("unknown")))
 
 
 def _used(rule: list[str]) -> str:
@@ -105,15 +143,16 @@ def _used(rule: list[str]) -> str:
 
 
 def with_licences(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``sentence_ids``, the licensing sentences in order, and ``licences``.
+    """``docs`` with ``sentence_ids``, what its licensing sentences say in order, and ``licences``.
 
-    Sentences end at a full stop, exclamation or question mark before white space, or at a blank line.
-    A sentence that names several licences counts as the first of them in ``SENTENCES``.
+    Sentences end at a full stop, exclamation or question mark before white space, or at a line
+    without letters and digits. A sentence that names several licences counts for each of them.
     ``licences`` names each licence once, sorted. Both are empty for null and empty
     texts and for those that say nothing of licensing; all rows and columns are kept.
     """
-    sentences = F.split(F.coalesce(text_column, F.lit("")), r"(?<=[.!?])\s+|\n\s*\n")
-    ids = F.transform(F.filter(sentences, lambda s: s.rlike(TOPIC)), _sentence_id)
+    sentences = F.split(F.coalesce(text_column, F.lit("")), SENTENCE_END)
+    words = F.transform(F.filter(sentences, lambda s: s.rlike(TOPIC)), _words)
+    ids = F.flatten(F.transform(F.transform(words, _matches), _stated))
     rules = F.array(*(
         F.struct(F.lit(name).alias("name"), F.lit(_used(rule)).alias("pattern"), F.lit("".join(f"${i}" for i in range(1, len(rule)))).alias("rest"))
         for name, rule in RULES
