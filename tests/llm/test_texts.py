@@ -60,6 +60,27 @@ def test_pages_without_article_element():
     assert main_text(page) == "T\n\nLong text, with marks; yes.\n\nx"
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form id=aspnetForm>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"), ("<form><div class=nav-page>", "</div></form>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_elements_around_the_whole_page_are_no_boilerplate(start, end, tag):
+    text = "Long text, with marks; yes. " * 10
+    page = (f"<body>{start}<nav><a href=a>A</a></nav><{tag}><h1>T</h1><p>{text}</p><p>{text}</p></{tag}><div class=sidebar><p>Other, more.</p></div>"
+            f"<div class=comments><p>{text}</p></div>{end}<footer>F</footer></body>")
+    assert main_text(page) == f"T\n\n{text.strip()}\n\n{text.strip()}"
+
+
+def test_long_comments_are_no_article():
+    comments = "<div class=comments><article class=comment><p>I liked it, and more, and more.</p></article></div>" * 90
+    assert main_text(f"<body><article><p>Short text, here.</p></article>{comments}</body>") == "Short text, here."
+
+
+def test_short_sections_belong_to_the_article():
+    long, short = ("A sentence, of some words. " * 23).strip(), ("A sentence, of some words. " * 8).strip()
+    page = f"<body><div id=text><section id=a>{f'<p>{long}</p>' * 3}</section><section id=b><h2>B</h2>{f'<p>{short}</p>' * 2}</section></div></body>"
+    assert main_text(page) == "\n\n".join([long] * 3 + ["B"] + [short] * 2)
+
+
 # Licence texts shortened for the test.
 LICENCES = [
     ("MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a\ncopy. The above copyright notice and this permission notice"

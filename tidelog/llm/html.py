@@ -3,7 +3,7 @@
 The text blocks of a page are grouped by the path of tags from the root down to them.
 Article paragraphs share a path with much text and punctuation per block; menus and notices
 don't. The two ratios are smoothed along the page, multiplied and compared with a threshold,
-and the elements that hold the selected paths are taken as the article.
+and the element that holds all selected paths is taken as the article.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,11 @@ _ASIDE_NAME = re.compile(
     re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Marked elements that hold no article whatever their size.
+_NEVER_TEXT = frozenset("nav header footer aside menu dialog".split())
+_ARTICLE = ("article", "main")
+#: Fewer characters than this beside an element are no article.
+_LITTLE_TEXT = 200
 _HEADING = re.compile(r"h[1-6]$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 
@@ -52,16 +59,37 @@ def _closes(tag: str, opened: str) -> bool:
     return any(tag in g and opened in g for g in groups)
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
-    """The text blocks of a page in order: path of tags, set aside or not, characters in links, text."""
+class Element(NamedTuple):
+    """An open element. ``number`` counts the elements of a page; ``aside`` is whether its tag or names mark it as no article."""
+
+    tag: str
+    names: str
+    number: int
+    aside: bool
+
+
+class Block(NamedTuple):
+    """A text with the elements around it, outermost first, and how many of its characters are in links."""
+
+    around: tuple[Element, ...]
+    linked: int
+    text: str
+
+    @property
+    def size(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+def blocks(html: str) -> list[Block]:
+    """The text blocks of a page in order."""
     found, words, linked = [], [], 0
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with its names, set aside
-    anchors = 0
+    stack: list[Element] = []
+    anchors = number = 0
 
     def flush():
         nonlocal linked
         if text := " ".join("".join(words).split()):
-            found.append((tuple(step for _, step, _ in stack), bool(stack) and stack[-1][2], linked, text))
+            found.append(Block(tuple(stack), linked, text))
         words.clear()
         linked = 0
 
@@ -89,34 +117,76 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
         if tag in _VOID:
             continue
         if end:
-            if any(tag == t for t, _, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(tag == e.tag for e in stack):
+                while stack.pop().tag != tag:
                     pass
             continue
-        while stack and _closes(tag, stack[-1][0]):
+        while stack and _closes(tag, stack[-1].tag):
             stack.pop()
         names = " ".join(filter(None, (x for n in _NAMES.findall(attributes) for x in n)))
-        inside = [t for t, _, _ in stack]
-        aside = bool(stack) and stack[-1][2]
-        if _HEADING.match(tag) and inside[-1:] == ["header"] and ("article" in inside or "main" in inside):
-            aside = len(stack) > 1 and stack[-2][2]  # an article's own title
-        elif tag not in ("html", "body", "article", "main"):
-            aside = aside or tag in _ASIDE or bool(names and _ASIDE_NAME.search(names))
-        stack.append((tag, f"{tag}.{names}" if names else tag, aside))
+        aside = tag not in ("html", "body", *_ARTICLE) and (tag in _ASIDE or bool(names and _ASIDE_NAME.search(names)))
+        number += 1
+        stack.append(Element(tag, names, number, aside))
     flush()
     return found
 
 
+def _marks(block: Block) -> set[int]:
+    """The elements around a block that are marked as no article."""
+    around = block.around
+    marked = {e.number for e in around if e.aside}
+    if len(around) > 1 and _HEADING.match(around[-1].tag) and around[-2].tag == "header" and any(e.tag in _ARTICLE for e in around):
+        marked -= {around[-1].number, around[-2].number}  # an article's own title
+    return marked
+
+
+def article_blocks(page: list[Block]) -> list[Block]:
+    """The blocks that no mark sets aside.
+
+    Marks of elements around the page's content, such as a form around everything or a layout
+    with a sidebar, don't count: those that hold ``main``, and those beside which little text is
+    left. Beside an article that has text, such as one with long comments, marks always count.
+    """
+    marks = [_marks(b) for b in page]
+    if not any(marks):
+        return page
+    inside, elements, holds_main, holds_article, in_article = defaultdict(int), {}, set(), set(), set()
+    for block, marked in zip(page, marks):
+        hard = False
+        for e in reversed(block.around):
+            if e.tag == "main":
+                holds_main |= {o.number for o in block.around if o.number < e.number}
+            if e.tag == "article" and not _ASIDE_NAME.search(e.names):
+                holds_article |= {o.number for o in block.around if o.number < e.number}
+            if e.number in marked:
+                elements[e.number] = e
+                hard = hard or e.tag in _NEVER_TEXT
+                inside[e.number] += 0 if hard else block.size
+                if any(o.tag in _ARTICLE and o.number < e.number for o in block.around):
+                    in_article.add(e.number)
+    void = holds_main & elements.keys()
+    kept = [b for b, marked in zip(page, marks) if marked <= void]
+    for number in sorted(elements.keys() - void, key=lambda n: (-inside[n], n)):
+        if number not in in_article and any(b.size and e.tag in _ARTICLE for b in kept for e in b.around):
+            continue
+        most = elements[number].tag in ("form", "fieldset") or number in holds_article
+        if sum(b.size for b in kept) < (inside[number] if most else min(_LITTLE_TEXT, inside[number] / 4)):
+            void.add(number)
+            kept = [b for b, marked in zip(page, marks) if marked <= void]
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks joined by blank lines; empty if there is none."""
-    page = [b for b in blocks(html or "") if not b[1]]
+    page = article_blocks(blocks(html or ""))
     if not page:
         return ""
     paths = defaultdict(list)
-    for i, (path, _, _, _) in enumerate(page):
-        paths[path].append(i)
-    size = np.array([len(text) - min(linked, len(text)) for _, _, linked, text in page], dtype=float)
-    marks = np.array([len(_PUNCTUATION.findall(text)) for _, _, _, text in page], dtype=float)
+    for i, block in enumerate(page):
+        # Names tell articles apart, but not the sections within one.
+        paths[tuple((e.tag, e.names if e.tag in _ARTICLE else "") for e in block.around)].append(i)
+    size = np.array([b.size for b in page], dtype=float)
+    marks = np.array([len(_PUNCTUATION.findall(b.text)) for b in page], dtype=float)
     text_ratio, mark_ratio = np.zeros(len(page)), np.zeros(len(page))
     for members in paths.values():
         text_ratio[members], mark_ratio[members] = size[members].mean(), marks[members].mean()
@@ -129,17 +199,21 @@ def main_text(html: str | None) -> str:
     threshold = 0.1 * max(score.values())
     if threshold <= 0:
         return ""
+    chosen = [page[i].around for path, members in paths.items() if score[path] >= threshold for i in members]
     # What stands beside the selected paragraphs, such as headings and lists, is in the same element.
-    holders = {_holder(path) for path, s in score.items() if s >= threshold}
-    return "\n\n".join(text for path, _, _, text in page if any(path[: len(h)] == h for h in holders))
-
-
-def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The article that a path lies in, or else the element around its last one."""
-    for i, step in enumerate(path):
-        if step.split(".")[0] in ("article", "main"):
-            return path[: i + 1]
-    return path[:-1] if len(path) > 1 else path
+    holders, loose = set(), []
+    for around in chosen:
+        if article := next((e.number for e in around if e.tag in _ARTICLE), None):
+            holders.add(article)
+        else:
+            loose.append([e.number for e in around[:-1] or around])
+    if loose:
+        # Without an article element, the article is what holds all selected paragraphs.
+        ends = loose if holders else [commonprefix(loose)]
+        if not all(ends):
+            return "\n\n".join(b.text for b in page)
+        holders |= {numbers[-1] for numbers in ends}
+    return "\n\n".join(b.text for b in page if any(e.number in holders for e in b.around))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
