@@ -133,6 +133,15 @@ def test_languages_of_held_out_documents(corpus):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_copies_of_one_text_leave_room_for_others(spark, monkeypatch):
+    # Invented words; nearly all rows of each language are copies of one text.
+    texts = [f"{('th', 'eau')[i % 2]}{'abcdefghij'[i // 2 % 10]} {'klmnopqrst'[i // 20]}" for i in range(200)] + ["thon", "eaux"] * 3000
+    learnt = []
+    monkeypatch.setattr(language, "fit", lambda languages, idf, rows: learnt.extend(r[0] for r in rows))
+    language.train(documents(spark, texts, langs=("en", "fr")), sample=100)
+    assert sorted(learnt) == ["en"] * 50 + ["fr"] * 50
+
+
 def test_nothing_to_learn_from(corpus):
     model = language.train(corpus.where("false"))
     assert {r.lang_pred for r in language.identify(corpus.limit(3), model).collect()} == {"und"}

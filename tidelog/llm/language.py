@@ -12,10 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import map_batches, read_corpus, small
+from tidelog.llm.tables import map_batches, read_corpus, saved, small
 
 #: Hashed n-grams are told apart by so many bits.
 GRAM_BITS = 15
@@ -121,8 +121,8 @@ def fit(
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """A model from all rows of ``labelled`` that have a ``text`` with letters and a ``lang``.
 
-    Document frequencies come from every row. Weights are fitted on about ``sample`` documents,
-    as many from each language where there are enough, chosen by a hash of the text.
+    Document frequencies come from every row. Weights are fitted on about ``sample`` different
+    texts, as many from each language where there are enough: those with the smallest hashes.
     Without such rows the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
@@ -144,21 +144,36 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     counts[list(seen)] = list(seen.values())
     idf = np.log((1 + total) / (1 + counts)) + 1
 
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
-    # Hashed texts fall evenly into 0 to 1, so a share of them is a share of the documents.
-    place = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11) / float(1 << 53)
-    share = F.lit(float(sample)) / F.greatest(F.lit(1), F.lit(sizes.count())) / F.col("documents")
+    labelled = labelled.withColumn("hash", F.xxhash64("text", F.lit(1)))
+    texts = saved(labelled.select("lang", "hash").distinct())
+    sizes = saved(texts.groupBy("lang").agg(F.count("*").alias("texts")))
+    quota = -(-sample // max(1, sizes.count()))
+    # Hashes fall evenly into 0 to 1, so a share of that range holds a share of the texts. It is
+    # wide enough for the quota, and only the few texts in it are put in order.
+    place = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    near = texts.join(small(sizes), "lang").where(place * F.col("texts") < quota + 10 * quota**0.5 + 10)
+    order = Window.partitionBy("lang").orderBy(place, "hash")
+    chosen = saved(near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= quota).select("lang", "hash"))
 
     def grams(batches):
+        seen = set()
         for batch in batches:
-            rows = [(x.as_py(), c) for x, t in zip(batch.column(1), batch.column(0)) if (c := gram_counts(t.as_py())) is not None]
-            used = [np.flatnonzero(c) for _, c in rows]
+            rows = []
+            for text, lang, key in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if (lang, key) not in seen:
+                    seen.add((lang, key))
+                    if (counts := gram_counts(text.as_py())) is not None:
+                        rows.append((lang, key, counts))
+            used = [np.flatnonzero(c) for _, _, c in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang for lang, _ in rows], pa.string()), pa.array([g.astype(np.int32) for g in used], pa.list_(pa.int32())),
-                 pa.array([c[g].astype(np.int32) for (_, c), g in zip(rows, used)], pa.list_(pa.int32()))], names=["lang", "grams", "counts"])
-
-    chosen = labelled.join(small(sizes), "lang").where(place < share).select("text", "lang").limit(2 * sample)
-    table = map_batches(chosen, grams, "lang string, grams array<int>, counts array<int>").toArrow()
+                [pa.array([lang for lang, _, _ in rows], pa.string()), pa.array([key for _, key, _ in rows], pa.int64()),
+                 pa.array([g.astype(np.int32) for g in used], pa.list_(pa.int32())),
+                 pa.array([c[g].astype(np.int32) for (_, _, c), g in zip(rows, used)], pa.list_(pa.int32()))],
+                names=["lang", "hash", "grams", "counts"])
+
+    rows = labelled.join(small(chosen), ["lang", "hash"]).select("text", "lang", "hash")
+    found = map_batches(rows, grams, "lang string, hash long, grams array<int>, counts array<int>")
+    table = found.dropDuplicates(["lang", "hash"]).toArrow()
     rows = sorted(
         ((lang, g.values.to_numpy(), c.values.to_numpy()) for lang, g, c in zip(table["lang"].to_pylist(), table["grams"], table["counts"])),
         key=lambda r: (r[0], len(r[1]), r[1].tobytes(), r[2].tobytes()),
