@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import decontaminate, language, mixing, sharding, simhash
@@ -26,18 +26,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
+def text_key() -> list[Column]:
+    """What tells documents apart: their id, which may be null or repeated, and their text."""
+    return [F.col("doc_id").alias("key_id"), F.xxhash64("text").alias("key_hash")]
+
+
+def with_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined to a saved table of distinct keys."""
+    same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.xxhash64("text") == F.col("key_hash"))
+    return docs.join(small(keys), same, how)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    extra = saved(found.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(small(extra), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id."""
+    # Texts of one id can be in different groups. Null ids come last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *text_key())
+    found = saved(simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_column="key"))
+    extra = saved(found.where("key <> component_id").select("key.key_id", "key.key_hash").distinct())
+    first = found.where("key = component_id").select("key.key_id", "key.key_hash")
+    repeated = saved(first.groupBy("key_id", "key_hash").count().where("count > 1").drop("count"))
+    kept = with_key(docs, extra, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = with_key(kept, repeated, "inner").dropDuplicates(["key_id", "key_hash"]).select(*docs.columns)
+    return with_key(kept, repeated, "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
     found = decontaminate.contamination(docs, read_corpus(spark, folder, "benchmark"))
-    dirty = saved(found.where(decontaminate.is_contaminated()).select("doc_id").distinct())
-    return docs.join(small(dirty), "doc_id", "left_anti").select(*docs.columns)
+    dirty = found.where(decontaminate.is_contaminated()).select(F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash"))
+    return with_key(docs, saved(dirty.distinct()), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -156,6 +156,18 @@ def test_neighbours_match_all_inner_products(spark):
     assert neighbours.nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_documents_with_repeated_or_null_ids(spark, tmp_path):
+    rng = random.Random(12)
+    a, b, c, d, e, item = (" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(6))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (3, c), (None, d), (None, d), (None, e), (4, e)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (3, c), (None, d), (4, e)])
+    save(spark.createDataFrame([(1, item)], "item_id long, text string"), tmp_path, "benchmark")
+    rows = [(1, a), (1, item), (None, item), (None, b)]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (None, b)])
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rng = random.Random(10)
     words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(3000)]
