@@ -119,6 +119,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert first != i or bytes(got[i].payload) == payload
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, tmp_path):
+    rows = [(1, "u", "a"), (2, "u", "b"), (3, "u", "a"), (3, "u", "b"), (3, "u", "only here")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in got) == [
+        (1, 0, b"a"), (2, 0, b"b"), (3, 0, b"only here"), (3, 1, b""), (3, 2, b"")]
+
+
 def test_damaged_archives_are_refused():
     good = warc.record(1, "u", b"text", None, "2025-01-01T00:00:00Z")
     assert warc.parse(good)["payload"] == b"text"

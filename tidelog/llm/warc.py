@@ -126,12 +126,12 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, date:
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, that with the
     smallest id is stored and the others refer to it. A null ``html`` is an empty payload; a
     null ``url`` or ``page_id`` is left out of the headers. Rows that repeat the stored page's
-    id are stored again. Each partition becomes one file, through Spark's own committer.
+    id are stored again, and of payloads that share an id each is stored or referred to by itself. Each partition becomes one file, through Spark's own committer.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.where(F.octet_length("html") >= smallest_revisit).select("page_id", F.sha1(F.col("html").cast("binary")).alias("payload"))
     first = keyed.groupBy("payload").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = saved(keyed.join(first, "payload").where("page_id > refers_to").select("page_id", "refers_to").distinct())
+    revisits = saved(keyed.join(first, "payload").where("page_id > refers_to").select(F.col("page_id").alias("revisit_id"), "payload", "refers_to").distinct())
     dictionary = train_dictionary(pages)
 
     def run(batches):
@@ -145,7 +145,8 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, date:
                 found.append(encoder.compress(record(page_id, url, html.encode("utf-8", "replace"), refers_to, date)))
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["frame"])
 
-    rows = pages.join(small(revisits), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    same = (F.col("page_id") == F.col("revisit_id")) & (F.sha1(F.col("html").cast("binary")) == F.col("payload"))
+    rows = pages.join(small(revisits), same, "left").select("page_id", "url", "html", "refers_to")
     frames_ = map_batches(rows, run, "frame binary").select(F.col("frame").cast("string"))
     frames_.write.option("lineSep", SEPARATOR).text(path)
 
