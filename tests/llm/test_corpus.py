@@ -164,6 +164,17 @@ def test_neighbours_match_all_inner_products(spark):
     assert neighbours.nearest_neighbours(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_do_not_displace_neighbours(spark):
+    vectors = np.random.default_rng(11).normal(size=(30, 8))
+    vectors[1] = 3 * vectors[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows + [rows[1]] * 20, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0, nearest=20).orderBy("rank").collect()
+    scores = vectors[1:] @ vectors[0]
+    assert len(got) == 20 and got[0].vec_id == 1 and len({r.vec_id for r in got}) == 20
+    assert np.allclose([r.score for r in got], sorted(scores, reverse=True)[:20])
+
+
 def test_documents_with_repeated_or_null_ids(spark, tmp_path):
     rng = random.Random(12)
     a, b, c, d, e, item = (" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(6))

@@ -152,8 +152,11 @@ def nearest_neighbours(
     Vectors that are null, zero or hold a null or non-finite component take no part. Equal
     scores go by ``vec_id``. Hashing may miss some neighbours; queries that find fewer than
     they should are compared with every vector. A vector isn't compared with rows of its own id.
+    Repeated rows count once.
     """
-    usable = saved(_usable(vectors))
+    # Spread again by number: few distinct rows would end up in one task, which then hashes them all.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usable = saved(_usable(vectors).distinct().repartition(parts, "vec_id"))
     facts = usable.agg(
         F.count("*").alias("n"), F.max(F.size("vector")).alias("size"),
         F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).alias("longest"),
