@@ -65,11 +65,11 @@ def test_words_that_reveal_an_entity_are_found_elsewhere(spark):
 
 
 def test_redacted_texts_and_odd_tables(spark):
-    text = "Ask a@b.example or +1 4111 1111 1111 1111 now"
+    text = "Ask a@b.example or +4222222222222 now"
     docs = documents(spark, [text, None, ""]).withColumn("spans", F.lit(1)).withColumn("kind", F.lit("x"))
     docs = docs.union(docs)
     rows = privacy.personal_data(docs).collect()
     assert sorted(len(r.spans) for r in rows) == [0] * 4 + [len(plain(text))] * 2
     shown = docs.select(privacy.redacted(F.col("text"), privacy.entities(F.col("text"))).alias("text")).distinct().collect()
-    assert {r.text for r in shown} == {"Ask [email] or +[card] now", None, ""}
+    assert {r.text for r in shown} == {"Ask [email] or [phone] now", None, ""}
     assert privacy.personal_data(docs.where("false")).count() == 0
