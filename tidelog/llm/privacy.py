@@ -117,8 +117,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     near = found.select(F.explode("contexts").alias("near")).select("near.*").distinct()
     near = near.select("entity", F.explode(F.array_distinct("words")).alias("term"))
     pairs = saved(near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS))
-    candidates = small(saved(pairs.select("term").distinct()), BROADCAST_TERMS)
-    with_term = terms(docs).join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    # All words are counted: the candidates include common ones, which nearly every document has.
+    with_term = terms(docs).groupBy("term").agg(F.count("*").alias("with_term"))
     holding = found.select(F.explode(F.array_distinct("contexts.entity")).alias("entity"))
     with_entity = holding.groupBy("entity").agg(F.count("*").alias("with_entity"))
     information = F.log2(F.lit(total) / F.col("with_entity"))
