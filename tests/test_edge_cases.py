@@ -108,6 +108,14 @@ def test_app_ingest_accepts_objects_only(app_events):
     assert by_seq[5].product.category == "c"
 
 
+def test_text_after_an_object_is_no_part_of_it(spark):
+    good = [' {"event":"a","event":"b"}\r\n', '{"product":{"name":"}]"},"tags":[{"a":1}],"os":"x"}', "{}"]
+    bad = ['{"event":"startup"}}', '{"event":"startup"},"os":"x"}', '{"event":"startup"}]}', '{"a":1},"b":{"c":2}', '{"a":1}],[{"b":1}', "{} {}", "[{}]"]
+    found = parse_app_events(lines_df(spark, good + bad))
+    assert [r.event for r in found.accepted.orderBy("seq").collect()] == ["b", None, None]
+    assert found.rejected.count() == len(bad)
+
+
 def test_launch_counts(app_events, geo):
     launches = keep_event_type(app_events.accepted)
     assert sorted(tuple(r) for r in count_by(launches, ["nu"]).collect()) == [(0, 1), (1, 4)]
@@ -231,11 +239,11 @@ def test_window_apply_matches_the_built_in_maximum(spark):
 def test_keyed_reduce_counts_raw_tokens_and_exclusion(spark):
     from tidelog.operators.launches import drop_value
 
-    tokens = tokenize_raw(lines_df(spark, ["oak,oak,fern", "oak,oak,moss"])).withColumn("one", F.lit(1))
+    tokens = tokenize_raw(lines_df(spark, ["Kiln, kiln,,Kiln", "kiln ,"])).withColumn("one", F.lit(1))
     counts = {r.token: r.one for r in keyed_reduce(tokens, ["token"], "one").collect()}
-    assert counts == {"oak": 4, "fern": 1, "moss": 1}
-    kept = sorted(r.token for r in drop_value(tokens, "token", "oak").collect())
-    assert kept == ["fern", "moss"]
+    assert counts == {"Kiln": 2, " kiln": 1, "": 1, "kiln ": 1}
+    kept = sorted(r.token for r in drop_value(tokens, "token", "Kiln").collect())
+    assert kept == ["", " kiln", "kiln "]
 
 
 ZONE_DEPENDENT = ["daily_active_users", "new_user_share_by_os_daily", "launches_by_channel_version",

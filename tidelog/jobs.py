@@ -7,12 +7,17 @@ tables.
 from __future__ import annotations
 
 from tidelog.plans import app_events as app
-from tidelog.plans import audit, measures, pairs, quality, timed, traffic, users, words
+from tidelog.plans import audit, locations, measures, pairs, quality, timed, traffic, users, words
 
 JOBS = {
     "client_peak_rate": users.client_peak_rate,
     "new_user_retention": users.new_user_retention,
     "purchase_funnel": users.purchase_funnel,
+    "household_groups": users.household_groups,
+    "rolling_active_users": users.rolling_active_users,
+    "new_user_flag_audit": users.new_user_flag_audit,
+    "ip_province_suggest": locations.ip_province_suggest,
+    "traffic_with_measure": traffic.traffic_with_measure,
     "quarantine_reasons": quality.quarantine_reasons,
     "json_event_ingest": app.json_event_ingest,
     "filter_event_type": app.filter_event_type,

@@ -129,21 +129,21 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 }
 
-# An end of an object that is followed by something other than the rest of a surrounding one.
-_MORE_AFTER_OBJECT = r"\}[ \t\r\n]*(?:[^,\]} \t\r\n]|,[ \t\r\n]*[^\" \t\r\n])"
-
-
 def json_object_ok(parsed: Column, line: Column) -> Column:
     """True when the text parsed into ``parsed`` is one JSON object (white space around
     it allowed): it parsed, the parser flagged nothing, and it ends with the object.
 
-    Spark's parser stops after the first object. Where more may follow, the line counts as
-    an object only if it is the single element of a JSON array.
+    Spark's parser stops after the first object. Where more follows a closing brace, which may be
+    that of a nested object, the line has to be the single element of a JSON array. An
+    end of an array could hide behind the object there, so the line also has to be the value of a JSON field.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    text = F.rtrim(line, F.lit(" \t\r\n"))
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1
     return F.coalesce(
-        parsed.isNotNull() & parsed[CORRUPT].isNull() & line.rlike(r"\}[ \t\r\n]*\z")
-        & F.when(line.rlike(_MORE_AFTER_OBJECT), alone).otherwise(True),
+        parsed.isNotNull() & parsed[CORRUPT].isNull() & F.endswith(text, F.lit("}"))
+        & ((F.instr(text, "}") == F.length(text)) | element)
+        & (~F.contains(text, F.lit("]")) | value),
         F.lit(False),
     )
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.text import utc_hour_start, utc_minute_ms
+from tidelog.operators.asof import as_of_join
 from tidelog.operators.ingest import distinct_lines, parse_traffic, read_ingested, write_ingested
 from tidelog.operators.partition import partition_by_key, partition_by_rule
 from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.transforms import render_record, tagged_render
+from tidelog.plans.measures import accepted_measures
 from tidelog.session import new_work_dir
 from tidelog.sinks.kv import HashStore, hash_entries
 from tidelog.sinks.table import UpsertTable
@@ -268,3 +270,16 @@ def traffic_running_trace_stream(
     run_available(trace, f"{work_dir}/checkpoint", output_mode="append", sink_format="parquet",
                   sink_path=f"{work_dir}/trace")
     return spark.read.schema(trace.schema).parquet(f"{work_dir}/trace")
+
+
+def traffic_with_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted traffic row with the measure that was current when it arrived.
+
+    That is the latest measure of any key before the row, the one with the highest ``seq`` among equals.
+    """
+    measures = accepted_measures(spark, folder).withColumnsRenamed({"seq": "measure_seq", "arrived_at": "measured_at"})
+    rows = accepted_traffic(spark, folder, ["seq", "arrived_at", "website", "consume"])
+    found = as_of_join(rows, measures, "arrived_at", "measured_at", "measure", ties=["measure_seq"])
+    return found.select(
+        "seq", "website", "consume", "measure.measure_seq", "measure.measured_at", "measure.k", "measure.v"
+    )
