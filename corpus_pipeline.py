@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import decontaminate, language, mixing, sharding, simhash
-from tidelog.llm.tables import read_corpus, small, saved
+from tidelog.llm.tables import read_corpus
+from tidelog.operators.joins import small, saved
 from tidelog.session import checkpoint_root
 
 #: Documents whose likeliest language is less likely than this are rejected.

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import map_batches, read_corpus, saved, small
+from tidelog.llm.tables import map_batches, read_corpus
+from tidelog.operators.joins import saved, small
 
 #: Hashed n-grams are told apart by so many bits.
 GRAM_BITS = 15

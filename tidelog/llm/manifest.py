@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.llm.tables import map_batches, saved, small
+from tidelog.llm.tables import map_batches
+from tidelog.operators.joins import saved, small
 
 ARITY = 3
 #: Levels above the leaves that one builder writes.

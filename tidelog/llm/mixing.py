@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import read_corpus, saved, small
+from tidelog.llm.tables import read_corpus
+from tidelog.operators.joins import saved, small
 
 #: Weights of the sources in order of name, repeating.
 WEIGHTS = (5, 2, 1)

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import map_batches, read_corpus, saved
+from tidelog.llm.tables import map_batches, read_corpus
+from tidelog.operators.joins import saved
 
 NEAREST = 20
 TABLES = 8

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import read_corpus, saved, small
+from tidelog.llm.tables import read_corpus
+from tidelog.operators.joins import saved, small
 
 #: What entities look like. Repeats never give back what they took, and a mail or IP address starts
 #: where no longer one could, so that long texts take time in proportion to their length.

@@ -13,7 +13,8 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import read_corpus, saved
+from tidelog.llm.tables import read_corpus
+from tidelog.operators.joins import saved
 
 SHARDS = 40
 #: Bytes that a shard needs for a document besides its text.

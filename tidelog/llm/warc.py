@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import map_batches, read_corpus, saved, small
+from tidelog.llm.tables import map_batches, read_corpus
+from tidelog.operators.joins import saved, small
 from tidelog.session import checkpoint_root
 
 #: Magic numbers of frames: dictionary, any skippable one (the last digit is free), data.
