@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tidelog.functions.text import utc_hour_start, utc_minute_ms
 from tidelog.operators.asof import as_of_join
 from tidelog.operators.ingest import distinct_lines, parse_traffic, read_ingested, write_ingested
+from tidelog.operators.levels import find_levels
 from tidelog.operators.partition import partition_by_key, partition_by_rule
 from tidelog.operators.running import cut_points, running_aggregate
 from tidelog.operators.transforms import render_record, tagged_render
@@ -283,3 +284,11 @@ def traffic_with_measure(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "seq", "website", "consume", "measure.measure_seq", "measure.measured_at", "measure.k", "measure.v"
     )
+
+
+def traffic_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels of each website's hourly traffic, to tell lasting shifts from noise.
+
+    A new level costs as much as the website's busiest hour, so it has to explain at least that much.
+    """
+    return find_levels(traffic_by_site_hour(spark, folder), "website", "hour_start", "consume")
