@@ -18,6 +18,9 @@ JOBS = {
     "new_user_flag_audit": users.new_user_flag_audit,
     "ip_province_suggest": locations.ip_province_suggest,
     "traffic_with_measure": traffic.traffic_with_measure,
+    "traffic_level_shifts": traffic.traffic_level_shifts,
+    "silent_client_alerts": users.silent_client_alerts,
+    "browse_conversion": users.browse_conversion,
     "quarantine_reasons": quality.quarantine_reasons,
     "json_event_ingest": app.json_event_ingest,
     "filter_event_type": app.filter_event_type,
