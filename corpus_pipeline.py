@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,28 @@ from tidelog.session import checkpoint_root
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+#: Columns of ``documents`` that the stages work on.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apart(stage):
+    """``stage``, applied while all further columns of the documents have names that it doesn't use.
+
+    They come back unchanged. Where the stage adds a column of the same name, the caller's is
+    called ``original_`` and its name.
+    """
+
+    @wraps(stage)
+    def run_apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in OWN_COLUMNS]
+        found = stage(spark, docs.withColumnsRenamed({c: f"further column {i}" for i, c in enumerate(others)}), folder)
+        taken = set(found.columns)
+        return found.withColumnsRenamed({f"further column {i}": f"original_{c}" if c in taken else c for i, c in enumerate(others)})
+
+    return run_apart
+
+
+@apart
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a recognisable language, told by a model of the documents themselves."""
     model = language.train(docs.where(~language.held_out()))
@@ -38,6 +61,7 @@ def with_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(small(keys), same, how)
 
 
+@apart
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest id."""
     # Texts of one id can be in different groups. Null ids come last.
@@ -53,6 +77,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return with_key(kept, repeated, "left_anti").unionByName(once)
 
 
+@apart
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
     found = decontaminate.contamination(docs, read_corpus(spark, folder, "benchmark"))
@@ -60,12 +85,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return with_key(docs, saved(dirty.distinct()), "left_anti")
 
 
+@apart
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix by source: a document appears once for each time that the mix takes it."""
     mixed = mixing.mix(docs, mixing.text_quality()).where("epochs > 0")
     return mixed.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs"))).select(*docs.columns)
 
 
+@apart
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed documents with their shard, size and checksum."""
     return sharding.with_shards(docs)
@@ -81,7 +108,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over ``documents`` in ``folder``; each result is kept in the shared checkpoint folder."""
+    """All stages over ``documents`` in ``folder``; each result is kept in the shared checkpoint folder.
+
+    Documents may have any further columns (see :func:`apart`). An empty table gives an empty result.
+    """
     docs = read_corpus(spark, folder, "documents")
     place = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:

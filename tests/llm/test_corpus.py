@@ -198,3 +198,23 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert sorted(r.text for r in rows) == sorted(clean)
     assert {r.shard for r in rows} <= set(range(40))
+
+
+def test_pipeline_keeps_further_columns(spark, tmp_path):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(3000)]
+    names = ["target", "source_size", "size", "score", "epoch", "epochs", "key_id", "key_hash", "bundle", "own_shard", "row", "lang_pred"]
+    docs = documents(spark, [" ".join(rng.choices(words, k=80)) for _ in range(40)], sources=["a"])
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    save(spark.createDataFrame([(1, "unseen item")], "item_id long, text string"), tmp_path, "benchmark")
+    rows = corpus_pipeline.run(spark, save(docs, tmp_path, "documents")).collect()
+    assert len(rows) == 40
+    for r in rows:
+        assert all(r["original_size" if name == "size" else name] == f"{name}{r.doc_id}" for name in names)
+        assert r.size == len(r.text) + 16
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    save(documents(spark, []), tmp_path, "documents")
+    save(spark.createDataFrame([], "item_id long, text string"), tmp_path, "benchmark")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

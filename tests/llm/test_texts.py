@@ -104,6 +104,11 @@ LICENCES = [
     ("// Redistribution and use in source and binary forms are permitted provided that:\n//\n//  * Redistributions of source code must retain\n"
      "//    this.\n//  * Redistributions in binary form must reproduce it.\n//\n// THIS SOFTWARE IS PROVIDED BY A \"AS IS\", without warranty.",
      ["BSD-2-Clause"]),
+    ("Licensed under the Boost Software License. Fonts: SIL Open Font License 1.1. Docs under the zlib license.", ["BSL-1.0", "OFL-1.1", "Zlib"]),
+    ("Under the Artistic License 2.0, the European Union Public Licence v1.2 or the CDDL license", ["Artistic-2.0", "CDDL-1.0", "EUPL-1.2"]),
+    ("MIT License" + "\n" * 60_000 + "end", ["MIT"]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy. " + "Ask for permission. " * 100_000, []),
+    ("GNU General Public License " + "word " * 50_000 + "version 2", ["GPL-2.0"]),
 ]
 
 

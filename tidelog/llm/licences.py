@@ -18,8 +18,9 @@ TOPIC = (
     r"(?i)licen[sc]e|permission|permitted|redistribut|warrant|public\W+domain|copyright\W+notice|all\W+rights\W+reserved"
     r"|creative\W+commons|\bcc\W+by\b|\bcc0\b"
 )
-#: Where sentences end. A line of signs alone, such as an empty one of a source comment, counts as blank.
-SENTENCE_END = r"(?<=[.!?])\s+|\n(?:[^\p{L}\p{N}\n]*\n)+"
+#: Where sentences end. A line of signs alone, such as an empty one of a source comment, counts as blank. Repeats never
+#: give back what they took: else each would take up the stack, and thousands of blank lines would overflow it.
+SENTENCE_END = r"(?<=[.!?])\s++|\n(?:[^\p{L}\p{N}\n]*+\n)++"
 
 #: The start of a list of licences, up to any of its names: ``licensed under X or``.
 _LISTED = r"licen[sc]e(?:d under| under| identifier) (?:the )?(?:(?:(?!or |and )[^ ]+ ){1,6}(?:or|and) (?:the )?){0,8}"
@@ -77,6 +78,12 @@ SENTENCES = [
     ("bsd-warranty", r"this software is provided by .* as is"),
     ("bsd-3-name", r"\bbsd 3 clause|3 clause bsd"),
     ("bsd-2-name", r"\bbsd 2 clause|2 clause bsd"),
+    ("boost", r"boost software licen[sc]e"),
+    ("zlib", r"\bzlib licen[sc]e|the origin of this software must not be misrepresented|" + _LISTED + r"zlib\b"),
+    ("artistic-2", r"artistic licen[sc]e (?:version )?2|\bartistic 2\.0"),
+    ("eupl-1.2", r"(?:european union public licen[sc]e|\beupl)[^.]*\bv?1\.2"),
+    ("ofl-1.1", r"open font licen[sc]e|\bofl 1\.1"),
+    ("cddl-1", r"common development and distribution licen[sc]e|\bcddl\b"),
     ("unlicense", r"free and unencumbered software released into the public domain|" + _LISTED + r"unlicense\b"),
     (RESERVED, r"all rights reserved"),
 ]
@@ -111,6 +118,12 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty"]),
     ("BSD-3-Clause", ["bsd-3-name"]),
     ("BSD-2-Clause", ["bsd-2-name"]),
+    ("BSL-1.0", ["boost"]),
+    ("Zlib", ["zlib"]),
+    ("Artistic-2.0", ["artistic-2"]),
+    ("EUPL-1.2", ["eupl-1.2"]),
+    ("OFL-1.1", ["ofl-1.1"]),
+    ("CDDL-1.0", ["cddl-1"]),
     ("Unlicense", ["unlicense"]),
     ("Proprietary", [RESERVED]),
 ]
@@ -138,8 +151,7 @@ def _stated(names: Column) -> Column:
 
 def _used(rule: list[str]) -> str:
     """A pattern for a rule's identifiers in a sequence such as `` a b c ``."""
-    between = "((?: [^ ]+)*?)"
-    return between.join(f" {name.replace('.', '[.]')}(?= )" for name in rule)
+    return "(.*?)".join(f" {name.replace('.', '[.]')}(?= )" for name in rule)
 
 
 def with_licences(docs: DataFrame, text_column: str = "text") -> DataFrame:
