@@ -63,6 +63,8 @@ def test_launch_counts_publish_after_restart(spark, small, tmp_path):
         wave(i)
         counts = app_events.launches_by_province(spark, dest, work_dir=work, max_files_per_trigger=2)
     assert_same(rows_of_spark(counts), expected(small, "launches_by_province"), "launches_by_province")
+    rejected = app_events.quarantined_lines(spark, work).select("seq", "line")
+    assert_same(rows_of_spark(rejected), rows_of_spark(app_events.app_event_quarantine(spark, small)), "quarantine")
     store = app_events.published_store(spark, work, dest)
     published = {r.field: r.value for r in store.where("hash = 'launches_province'").collect()}
     for r in counts.collect():

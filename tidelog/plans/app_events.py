@@ -148,11 +148,21 @@ def _publish_launch_counts(
     return run_native_aggregate(spark, counts, keys, counts.schema, work_dir, [publisher])
 
 
-def _quarantine_stream(spark: SparkSession, folder: str, work_dir: str, horizon: str | None, max_files: int | None) -> None:
-    """Append the ``app_log`` lines that aren't JSON objects to ``quarantine`` in ``work_dir``."""
+def _quarantine_stream(spark: SparkSession, folder: str, work_dir: str, max_files: int | None) -> None:
+    """Append the ``app_log`` lines that aren't JSON objects to ``quarantine`` in ``work_dir``, as they are delivered."""
     rejected = parse_app_events(stream_table(spark, folder, APP_LOG, max_files)).tagged.where(~F.col("accepted"))
-    rejected = distinct_seq_stream(rejected.select("seq", "arrived_at", "line"), horizon)
-    run_available(rejected, f"{work_dir}/quarantine_checkpoint", output_mode="append", sink_path=f"{work_dir}/quarantine")
+    run_available(
+        rejected.select("seq", "arrived_at", "line"), f"{work_dir}/quarantine_checkpoint", output_mode="append", sink_path=f"{work_dir}/quarantine"
+    )
+
+
+def quarantined_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """What a launch-count job set aside in ``work_dir``, one row per ``seq``.
+
+    Copies are dropped here rather than on the stream, which then needs no state for them.
+    """
+    schema = "seq bigint, arrived_at timestamp, line string"
+    return distinct_lines(spark.read.schema(schema).parquet(f"{work_dir}/quarantine"))
 
 
 def launches_by_new_user(
@@ -192,14 +202,14 @@ def launches_by_province(
 
     Redelivered lines are dropped, launches with a non-empty IP kept and their province
     resolved through ``ip_geo`` (broadcast after a size check) before counting. A second
-    stream quarantines lines that aren't JSON objects.
+    stream quarantines lines that aren't JSON objects (see :func:`quarantined_lines`).
     """
     work_dir = work_dir or new_work_dir(spark, "launches_by_province")
     geo = read_table(spark, folder, IP_GEO, spread=False)
     # Decided once for the whole stream rather than in every micro-batch.
     if fits_broadcast(geo):
         geo = F.broadcast(geo)
-    _quarantine_stream(spark, folder, work_dir, horizon, max_files_per_trigger)
+    _quarantine_stream(spark, folder, work_dir, max_files_per_trigger)
     launches = keep_non_empty(_launch_stream(spark, folder, ["ip", "province", "nu"], horizon, max_files_per_trigger), "ip")
     resolved = lookup_enrich(launches, geo, max_broadcast_rows=None)
     return _publish_launch_counts(spark, folder, work_dir, resolved, ["province", "nu"], "launches_province", province_field())
