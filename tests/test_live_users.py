@@ -1,4 +1,4 @@
-"""Streams over users' events: the same result however the log is cut, and after restarts. All events are made up."""
+"""Streams over logs: the same result however these are cut, and after restarts. All events are made up."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyarrow import parquet
 
 from compare import assert_same, rows_of_duck, rows_of_spark
 from sample_tables import duck_for
-from tidelog.plans import sql, users
+from tidelog.plans import sql, timed, users
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 HOUR = 3_600_000
@@ -61,3 +61,15 @@ def test_old_views_are_forgotten(spark, tmp_path, log):
         users.browse_conversion(spark, str(tmp_path), work_dir=work)
     held = spark.read.format("statestore").option("joinSide", "left").load(f"{work}/checkpoint").count()
     assert 0 < held < sum('"browse"' in line for *_, line in log) / 2
+
+
+def test_native_windows_take_rows_that_are_late_for_the_exact_ones(spark, tmp_path):
+    lines = ["1000,a,1", "9000,a,2", "2000,a,4", "3000,b,8"]  # the last two arrive after their window has closed
+    rows = [(i, START + dt.timedelta(seconds=i), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "seq bigint, arrived_at timestamp, line string").coalesce(1).write.parquet(f"{tmp_path}/timed_log.parquet")
+    exact, native = (
+        {(r.k, r.window_start.second): r.v_sum for r in job(spark, str(tmp_path)).collect()}
+        for job in (timed.event_window_sum, timed.event_window_sum_native)
+    )
+    assert exact == {("a", 0): 1, ("a", 5): 2}
+    assert native == {("a", 0): 5, ("a", 5): 2, ("b", 0): 8}

@@ -23,7 +23,6 @@ from tidelog.sources.tables import read_table, stream_table
 from tidelog.streaming.dedup import distinct_seq_stream
 from tidelog.streaming.event_windows import ExactEventWindows
 from tidelog.streaming.keyed import run_native_aggregate
-from tidelog.streaming.runner import run_available
 
 TIMED_LOG = "timed_log"
 WINDOW_MS = 5000
