@@ -63,6 +63,17 @@ def test_old_views_are_forgotten(spark, tmp_path, log):
     assert 0 < held < sum('"browse"' in line for *_, line in log) / 2
 
 
+def test_a_busy_users_matches_are_counted_without_a_row_each(spark, tmp_path):
+    rng, work = random.Random(5), tmp_path / "work"
+    rows = [event(rng, seq, seq * 1000, "busy", ("browse", "purchase")[seq % 2]) for seq in range(3000)]
+    os.mkdir(tmp_path / "log")
+    parquet.write_table(spark.createDataFrame(rows, SCHEMA).toArrow(), tmp_path / "log/app_log.parquet")
+    found = users.browse_conversion(spark, str(tmp_path / "log"), work_dir=str(work))
+    assert_same(rows_of_spark(found), rows_of_duck(duck_for(str(tmp_path / "log")), sql.load("browse_conversion")), "busy")
+    assert found.agg({"purchases": "sum"}).first()[0] > 100_000
+    assert sum(parquet.read_metadata(f).num_rows for f in work.rglob("*.parquet")) < 2 * len(rows)
+
+
 def test_native_windows_take_rows_that_are_late_for_the_exact_ones(spark, tmp_path):
     lines = ["1000,a,1", "9000,a,2", "2000,a,4", "3000,b,8"]  # the last two arrive after their window has closed
     rows = [(i, START + dt.timedelta(seconds=i), line) for i, line in enumerate(lines)]
