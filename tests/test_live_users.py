@@ -74,6 +74,15 @@ def test_a_busy_users_matches_are_counted_without_a_row_each(spark, tmp_path):
     assert sum(parquet.read_metadata(f).num_rows for f in work.rglob("*.parquet")) < 2 * len(rows)
 
 
+def test_silent_users_are_forgotten(spark, tmp_path):
+    day, work = 24 * HOUR, str(tmp_path / "work")
+    rng = random.Random(6)
+    rows = [event(rng, seq, seq, f"u{seq}", "startup") for seq in range(50)] + [event(rng, 50, 2 * day, "last", "startup")]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/app_log.parquet")
+    assert users.silent_client_alerts(spark, str(tmp_path), work_dir=work).count() == 50
+    assert spark.read.format("statestore").load(f"{work}/checkpoint").count() == 1
+
+
 def test_native_windows_take_rows_that_are_late_for_the_exact_ones(spark, tmp_path):
     lines = ["1000,a,1", "9000,a,2", "2000,a,4", "3000,b,8"]  # the last two arrive after their window has closed
     rows = [(i, START + dt.timedelta(seconds=i), line) for i, line in enumerate(lines)]
