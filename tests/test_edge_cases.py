@@ -335,6 +335,45 @@ def test_hung_lookups_cost_other_keys_nothing():
     assert _resolve_batch(keys, resolve, 2, 0.2, True) == [(None, False)] * 2 + [(k.upper(), True) for k in "abcd"]
 
 
+def test_lookups_share_threads_and_stop_at_a_failure():
+    import threading
+    import time
+
+    from tidelog.operators.enrich import LookupFailed, _resolve_batch
+
+    threads, asked = set(), []
+
+    def resolve(key):
+        threads.add(threading.current_thread())
+        asked.append(key)
+        if key == "bad":
+            raise OSError(key)
+        return None if key == "unknown" else key.upper()
+
+    keys = ["unknown", "", *(f"k{n}" for n in range(500)), "bad"]
+    assert _resolve_batch(keys, resolve, 3, 5, True) == [(None, False), ("", True), *((f"K{n}", True) for n in range(500)), (None, False)]
+    assert len(threads) <= 3 and sorted(asked) == sorted(keys)
+    assert _resolve_batch([], resolve, 3, 5, False) == []
+    asked.clear()
+    with pytest.raises(LookupFailed, match="'bad' failed"):
+        _resolve_batch(["bad", *keys], resolve, 1, 5, False)
+    assert asked == ["bad"]
+    most, now = 0, []
+
+    def slow(key):
+        nonlocal most
+        now.append(key)
+        most = max(most, len(now))
+        time.sleep(0.02)
+        now.remove(key)
+        return key
+
+    assert len(_resolve_batch(keys[:40], slow, 8, 5, False)) == 40
+    assert 2 <= most <= 8
+    with pytest.raises(LookupFailed, match="lookups timed out"):
+        _resolve_batch([str(n) for n in range(30)], lambda key: time.sleep(1), 2, 0.02, True)
+
+
 def test_sessions_split_at_gaps_only(spark):
     # Key a crosses zero and the ends of stretches; b has the widest gap that two longs can have.
     times = {"a": [-25, -9, -1, 0, 9, 19, 30, 40, 40, 61], "b": [-(2**63), 2**63 - 1], None: [5]}
