@@ -11,7 +11,7 @@ from tidelog.operators.blocks import block_averages
 from tidelog.operators.enrich import lookup_enrich, lookup_enrich_async
 from tidelog.operators.ingest import parse_app_events, parse_measures, parse_timed, parse_traffic
 from tidelog.operators.lateness import assign_watermark, flag_late, window_sums
-from tidelog.operators.launches import count_by, keep_event_type, keep_non_empty, province_field
+from tidelog.operators.launches import count_by, hide_other_lines, keep_event_type, keep_non_empty, province_field
 from tidelog.operators.transforms import (
     co_map_scalar,
     keyed_reduce,
@@ -116,6 +116,20 @@ def test_text_after_an_object_is_no_part_of_it(spark):
     assert found.rejected.count() == len(bad)
 
 
+def test_only_lines_that_may_hold_a_launch_are_parsed(spark):
+    # Launches and lookalikes (made up for the test); the last four can't be launches.
+    lines = [
+        '{"event":"startup","os":"a"}', '{"event":"\\u0073tart\\u0075p","os":"b"}', '{"event":"browse","event":"startup","os":null}',
+        '{"event":["startup"]}', '{"event":"startup"}}', '{"event":"browse","os":"startup"}', '{"Event":"startup"}', "startup",
+        '{"event":"Startup"}', '{"event":"start up"}', "", None,
+    ]
+    df = lines_df(spark, [*lines, *lines])
+    hidden = hide_other_lines(df)
+    assert [r.line for r in hidden.orderBy("seq").collect()] == [*lines[:8], *[None] * 4] * 2
+    found = [sorted(tuple(r) for r in keep_event_type(parse_app_events(x).accepted).select("seq", "os").collect()) for x in (df, hidden)]
+    assert found[0] == found[1] == [(0, "a"), (1, "b"), (2, None), (12, "a"), (13, "b"), (14, None)]
+
+
 def test_launch_counts(app_events, geo):
     launches = keep_event_type(app_events.accepted)
     assert sorted(tuple(r) for r in count_by(launches, ["nu"]).collect()) == [(0, 1), (1, 4)]

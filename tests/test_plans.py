@@ -6,6 +6,7 @@ import pytest
 
 from sample_tables import data_dir
 from tidelog.jobs import JOBS
+from tidelog.plans import app_events
 
 PYTHON_STAGES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 BATCH_BUILT_IN = [
@@ -33,6 +34,11 @@ def test_lookup_broadcasts_dimension_and_prunes_scan(spark):
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
 
 
+def test_launch_streams_parse_only_lines_that_may_hold_a_launch(spark):
+    stream = app_events._launch_stream(spark, data_dir("sf0.001"), ["os", "nu"], None, None)
+    assert "Contains(line" in stream._jdf.queryExecution().analyzed().toString()
+
+
 def test_async_lookup_runs_resolver_once_per_distinct_key(spark):
     plan = plan_of(JOBS["lookup_enrich_async"](spark, data_dir("sf0.001")))
     assert "MapInPandas" in plan

Parse only lines that may hold a launch in launches_by_os

Symptom: launches_by_os used 378 CPU seconds per GB of input, most of them for reading JSON.
Evidence: two thirds of the log's lines are other events, and each was parsed in full only to be dropped. A filter in front doesn't help: Spark parses a line before it tests any condition.
Fix: a line that has neither the text "startup" nor a backslash can't be a launch, so its text becomes null before parsing. The other launch counts on streams, by new-user flag and by province, read lines the same way and change with it.
Effect: at 1 GB of input CPU 736 -> 560 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2106 -> 1276 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 728 -> 492 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,6 +21,17 @@ def keep_event_type(events: DataFrame, event_type: str = LAUNCH) -> DataFrame:
     return events.where(F.col("event") == F.lit(event_type))
 
 
+def hide_other_lines(lines: DataFrame, event_type: str = LAUNCH) -> DataFrame:
+    """``lines`` with a null text wherever it can't hold a JSON event of type ``event_type``.
+
+    A text holds its event's type as it is, unless it writes characters as backslash escapes.
+    Null texts cost no parsing. A filter would save less: Spark joins it to the later ones,
+    and parses for these before it tests any condition.
+    """
+    line = F.col("line")
+    return lines.withColumn("line", F.when(line.contains(event_type) | line.contains("\\"), line))
+
+
 def keep_non_empty(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is neither null nor the empty string (spaces are kept)."""
     return df.where(F.col(column).isNotNull() & (F.col(column) != F.lit("")))

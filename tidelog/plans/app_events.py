@@ -28,6 +28,7 @@ from tidelog.operators.launches import (
     approx_users_by,
     count_by,
     distinct_users_by,
+    hide_other_lines,
     keep_event_type,
     keep_non_empty,
     os_field,
@@ -130,7 +131,8 @@ def _launch_stream(spark: SparkSession, folder: str, columns: list[str], horizon
 
     Copies are dropped last, so that the state store remembers launches only.
     """
-    events = parse_app_events(stream_table(spark, folder, APP_LOG, max_files)).tagged.where(F.col("accepted"))
+    lines = hide_other_lines(stream_table(spark, folder, APP_LOG, max_files))
+    events = parse_app_events(lines).tagged.where(F.col("accepted"))
     return distinct_seq_stream(keep_event_type(events).select("seq", *columns), horizon)
 
 
