@@ -175,6 +175,25 @@ def test_repeated_rows_do_not_displace_neighbours(spark):
     assert np.allclose([r.score for r in got], sorted(scores, reverse=True)[:20])
 
 
+def test_nearest_of_equal_scores_go_by_place():
+    scores = np.random.default_rng(13).integers(0, 6, (40, 300)).astype(float)
+    scores[:, ::7] = -np.inf
+    for width in (3, 20, 80, 81, 300):
+        rows, places = neighbours._top(scores[:, :width], 20)
+        for i, row in enumerate(scores[:, :width]):
+            assert sorted(places[rows == i]) == sorted(np.argsort(-row, kind="stable")[:20])
+
+
+def test_far_pairs_are_dropped_before_the_shuffle(spark):
+    rows = [(bucket, i, [float(i), 1.0]) for bucket in (0, 1) for i in range(9)]
+    asked, vectors = (spark.createDataFrame(x, "bucket int, vec_id long, vector array<double>") for x in (rows[1:3] + rows[10:12], rows))
+    found = neighbours._search(asked, vectors, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    ranked, shuffled = plan.index("Partial"), plan.index("hashpartitioning(query_id")
+    assert shuffled < ranked < plan.index("FlatMapCoGroupsInArrow")
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found.collect()) == [(1, 1, 8), (1, 2, 7), (1, 3, 6), (2, 1, 8), (2, 2, 7), (2, 3, 6)]
+
+
 def test_documents_with_repeated_or_null_ids(spark, tmp_path):
     rng = random.Random(12)
     a, b, c, d, e, item = (" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(6))

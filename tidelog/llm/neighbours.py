Rank neighbours with whole arrays in op8_nearest_neighbours

Symptom: op8_nearest_neighbours used 11,084 CPU seconds per GB of input, most of them in Python.
Evidence: one stage took 221 of the job's task seconds. It made a pandas table for each query in each bucket, and sent 12.2 million pairs to the next stage, nearly all of which were dropped there.
Fix: the queries of a bucket are ranked together on Arrow and NumPy arrays, each task drops far pairs before the shuffle, and the Hadamard transform works on long runs of numbers. The sums are the same to the last bit.
Effect: at 0.6 GB of input CPU 702 -> 494 s, shuffle 0.88 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 273 -> 239 MB; at 6 GB of input CPU 8205 -> 3545 s, shuffle 14.04 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 308 -> 370 MB; with hot keys, at 0.6 GB of input CPU 676 -> 443 s, shuffle 0.73 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 238 -> 204 MB.

@@ -8,7 +8,6 @@ axes in every table, and what it finds there is ranked by the exact inner produc
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,12 +25,14 @@ VECTORS_AT_ONCE, QUERIES_AT_ONCE = 20_000, 2_000
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """The Walsh-Hadamard transform of every row; their length is a power of two."""
-    shape, half = rows.shape, 1
-    while half < shape[1]:
-        pairs = rows.reshape(shape[0], -1, 2, half)
-        rows = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(shape)
+    (count, length), half = rows.shape, 1
+    # Turned, so that each step adds long runs of numbers.
+    turned = np.ascontiguousarray(rows.T)
+    while half < length:
+        pairs = turned.reshape(length // (2 * half), 2, half * count)
+        turned = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], axis=1)
         half *= 2
-    return rows / np.sqrt(shape[1])
+    return turned.reshape(length, count).T / np.sqrt(length)
 
 
 def rotations(rows: np.ndarray, tables: int):
@@ -65,8 +66,9 @@ def buckets(vectors: np.ndarray, longest: float, tables: int, probes: int) -> np
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """All inner products, each summed in the same order so that equal vectors tie exactly."""
     total = np.zeros((len(queries), len(vectors)))
+    product = np.empty_like(total)
     for q, v in zip(queries.T, vectors.T):
-        total += q[:, None] * v
+        total += np.multiply(q[:, None], v, out=product)
     return total
 
 
@@ -115,33 +117,43 @@ def _search(queries: DataFrame, vectors: DataFrame, nearest: int) -> DataFrame:
     asked = queries.join(counts, "bucket").select("bucket", part("query_parts").alias("q"), every("vector_parts").alias("v"), "vec_id", "vector")
     kept = vectors.join(counts, "bucket").select("bucket", every("query_parts").alias("q"), part("vector_parts").alias("v"), "vec_id", "vector")
 
-    def rank(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        out = []
+    def rank(q: pa.Table, v: pa.Table) -> pa.Table:
+        out = [pa.table({"query_id": q["vec_id"][:0], "vec_id": v["vec_id"][:0], "score": pa.array([], pa.float64())})]
         if len(q) and len(v):
-            v = v.sort_values("vec_id")
-            ids, matrix = v.vec_id.to_numpy(), np.stack(v.vector.to_numpy())
+            v = v.sort_by("vec_id")
+            asking, ids = q["vec_id"].to_numpy(), v["vec_id"].to_numpy()
+            wanted, matrix = _matrix(q), np.asfortranarray(_matrix(v))
             for start in range(0, len(q), 50):
-                some = q.iloc[start : start + 50]
-                scores = inner_products(np.stack(some.vector.to_numpy()), matrix)
-                for query, row in zip(some.vec_id, scores):
-                    row[ids == query] = -np.inf
-                    best = np.argsort(-row, kind="stable")[:nearest] if len(row) <= 4 * nearest else _top(row, nearest)
-                    best = best[row[best] > -np.inf]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": row[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                scores = inner_products(wanted[start : start + 50], matrix)
+                scores[asking[start : start + 50, None] == ids] = -np.inf
+                rows, places = _top(scores, nearest)
+                real = scores[rows, places] > -np.inf
+                rows, places = rows[real], places[real]
+                out.append(pa.table({"query_id": q["vec_id"].take(pa.array(start + rows)), "vec_id": v["vec_id"].take(pa.array(places)), "score": scores[rows, places]}))
+        return pa.concat_tables(out)
 
     key = ["bucket", "q", "v"]
     kind = dict(vectors.dtypes)["vec_id"]
-    found = asked.groupBy(*key).cogroup(kept.groupBy(*key)).applyInPandas(rank, f"query_id {kind}, vec_id {kind}, score double")
+    found = asked.groupBy(*key).cogroup(kept.groupBy(*key)).applyInArrow(rank, f"query_id {kind}, vec_id {kind}, score double")
+    # A pair found in several buckets has one dense rank, so tasks can drop far pairs before the shuffle and copies can be merged last.
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
+    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= nearest).distinct()
 
 
-def _top(row: np.ndarray, n: int) -> np.ndarray:
-    """Places of the ``n`` largest values, the first ones of equal values."""
-    least = np.partition(row, len(row) - n)[len(row) - n]
-    above = np.flatnonzero(row > least)
-    return np.concatenate([above, np.flatnonzero(row == least)[: n - len(above)]])
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors of ``rows``, one below the other."""
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _top(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and places of the ``n`` largest values of every row, the first ones of equal values."""
+    if scores.shape[1] <= 4 * n:
+        places = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        return np.repeat(np.arange(len(scores)), places.shape[1]), places.ravel()
+    least = np.partition(scores, -n, axis=1)[:, [-n]]
+    above, level = scores > least, scores == least
+    room = n - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | level & (np.cumsum(level, axis=1, dtype=np.int32) <= room))
 
 
 def nearest_neighbours(
